@@ -11,8 +11,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.operators import budget as bd
 from ledgerlake.operators import expenses as ex
-from ledgerlake.sources import ledger
+from ledgerlake.sources import budget_grid, ledger
 from ledgerlake.sources.tables import Tables
 
 
@@ -67,3 +68,54 @@ class Inputs:
     @cached_property
     def abnormal(self) -> DataFrame:
         return ex.abnormal_transactions(self.transactions, self.thresholds)
+
+    # --- budget ---------------------------------------------------------
+    @cached_property
+    def budget_cells(self) -> DataFrame:
+        return self.tables.budget_cells
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return budget_grid.budget_lines(self.budget_cells)
+
+    @cached_property
+    def year_cols(self) -> DataFrame:
+        return budget_grid.year_columns(self.budget_cells)
+
+    @cached_property
+    def grid(self) -> DataFrame:
+        return budget_grid.read_budget_grid(self.budget_cells)
+
+    @cached_property
+    def sheet_flags(self) -> DataFrame:
+        return budget_grid.sheets(self.budget_cells)
+
+    @cached_property
+    def resolved(self) -> DataFrame:
+        totals = bd.category_totals(self.stats, self.types)
+        return bd.resolve_budget_line(totals, bd.budget_aliases(self.tables.lookup_rows), self.lines)
+
+    @cached_property
+    def rollup(self) -> DataFrame:
+        return bd.budget_rollup(self.resolved, self.lines, self.target)
+
+    @cached_property
+    def unmatched(self) -> DataFrame:
+        return bd.budget_unmatched(self.resolved)
+
+    @cached_property
+    def budget_totals(self) -> DataFrame:
+        return bd.budget_totals(self.grid)
+
+    @cached_property
+    def recent_years(self) -> DataFrame:
+        return bd.recent_budget_years(self.year_cols)
+
+    @cached_property
+    def cash_flow(self) -> DataFrame:
+        return bd.cash_flow(self.budget_totals, self.recent_years)
+
+    @cached_property
+    def upserted(self) -> DataFrame:
+        return bd.upsert_budget_year(self.grid, self.lines, self.year_cols, self.sheet_flags,
+                                     self.rollup)
