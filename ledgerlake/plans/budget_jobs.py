@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import budget as bd
 from ledgerlake.plans.context import Inputs
+from ledgerlake.session import new_run_dir
 
 
 def read_budget_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,3 +78,21 @@ def budget_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_budget_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Budget sheets with the target year's column replaced or added."""
     return Inputs(spark, tables_dir).upserted
+
+
+def run_cash_flow_dashboard_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Yearly cash flow over recent budget years; the budget ledger, the long
+    form and the latest-year review are written under ``out_dir``."""
+    inp = Inputs(spark, tables_dir)
+    flows = inp.cash_flow
+    flows.write.mode("overwrite").parquet(f"{out_dir}/cash_flow")
+    bd.budget_ledger(inp.grid, inp.recent_years).write.mode("overwrite").parquet(
+        f"{out_dir}/budget_ledger")
+    bd.cash_flow_long(flows).write.mode("overwrite").parquet(f"{out_dir}/cash_flow_long")
+    bd.latest_year_review(flows).write.mode("overwrite").parquet(f"{out_dir}/latest_year_review")
+    return spark.read.parquet(f"{out_dir}/cash_flow")
+
+
+def cash_flow_dashboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cash-flow dashboard job writing into a fresh folder under the shared work folder."""
+    return run_cash_flow_dashboard_job(spark, tables_dir, new_run_dir(spark, "cash-flow-dashboard"))

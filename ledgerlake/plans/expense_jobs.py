@@ -5,9 +5,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.operators import alerts as al
+from ledgerlake.operators import budget as bd
 from ledgerlake.operators import expenses as ex
 from ledgerlake.plans.context import Inputs
-from ledgerlake.sources import lookups
+from ledgerlake.session import new_run_dir, shared_dir
+from ledgerlake.sources import budget_grid, lookups
 
 
 def latest_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,3 +78,56 @@ def category_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spending per category and month across households, with the median household."""
     inp = Inputs(spark, tables_dir)
     return ex.category_benchmark(inp.transactions, inp.types)
+
+
+def alert_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One table of each household's unmapped, budget and abnormal alerts."""
+    inp = Inputs(spark, tables_dir)
+    return al.alert_feed(inp.unmapped, inp.unmatched, inp.abnormal)
+
+
+def alert_log_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each household's alerts rendered as plain-text log lines."""
+    inp = Inputs(spark, tables_dir)
+    return al.alert_log_text(inp.tables.households, inp.unmapped, inp.unmatched, inp.abnormal)
+
+
+def parse_alert_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rendered alert logs read back into section and item rows."""
+    return al.parse_alert_log(alert_log_text(spark, tables_dir))
+
+
+def run_expense_report_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """The household expense report over each owner's newest export.
+
+    Writes under ``out_dir``: the current export per owner, the transaction
+    register, the monthly summary, the alert feed and its text log, the
+    updated budget sheets (as cells, a new location; the input is never
+    touched) and the sheets rejected for lacking a Total row. Returns the
+    monthly summary as written.
+
+    The current-export rows feed four outputs, so they are checkpointed
+    once into the shared work folder: later stages read them back instead
+    of rescanning the ledger, and a lost executor does not replay the scan.
+    """
+    shared_dir(spark)
+    inp = Inputs(spark, tables_dir)
+    inp.current = inp.current.checkpoint()
+    inp.transactions = inp.transactions.checkpoint()
+    inp.current.write.mode("overwrite").parquet(f"{out_dir}/current_exports")
+    ex.transaction_register(inp.tagged).write.mode("overwrite").parquet(f"{out_dir}/register")
+    inp.summary.write.mode("overwrite").parquet(f"{out_dir}/monthly_summary")
+    al.alert_feed(inp.unmapped, inp.unmatched, inp.abnormal).write.mode("overwrite").parquet(
+        f"{out_dir}/alert_feed")
+    al.alert_log_text(inp.tables.households, inp.unmapped, inp.unmatched, inp.abnormal) \
+        .write.mode("overwrite").parquet(f"{out_dir}/alert_log")
+    budget_grid.grid_to_cells(inp.upserted).write.mode("overwrite").parquet(
+        f"{out_dir}/budget_cells")
+    bd.rejected_sheets(inp.sheet_flags).write.mode("overwrite").parquet(
+        f"{out_dir}/rejected_budget_sheets")
+    return spark.read.parquet(f"{out_dir}/monthly_summary")
+
+
+def expense_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The expense report job writing into a fresh folder under the shared work folder."""
+    return run_expense_report_job(spark, tables_dir, new_run_dir(spark, "expense-report"))
