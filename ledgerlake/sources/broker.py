@@ -60,8 +60,10 @@ SECONDARY_SKIP_ACCOUNT = r"(?i)total|notes|\*"
 SECONDARY_PENDING = r"(?i)pending"
 SECONDARY_CASH_PATTERN = r"(?i)cash|core|vteb|xx"
 
-# A comma outside double-quoted text separates CSV fields.
-_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One CSV field: at the line start or after a comma, either a double-quoted
+# text (with "" for a quote) or anything up to the next comma. Matching
+# fields left to right keeps the split linear in the line length.
+_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
 
 MONEY_FIELDS = ("quantity", "market_value", "cost_basis")
 
@@ -87,7 +89,18 @@ def newest_files(broker_files: DataFrame, feed: str) -> DataFrame:
     """Whole rows (with text) of each owner's newest file of ``feed``."""
     of_feed = broker_files.filter(F.col("feed") == feed)
     newest = latest_broker_files(of_feed).select("file_id")
-    return of_feed.join(newest, on="file_id", how="left_semi")
+    return spread_files(of_feed.join(newest, on="file_id", how="left_semi"))
+
+
+def spread_files(files: DataFrame) -> DataFrame:
+    """Hash files over as many partitions as the cluster has cores.
+
+    Files are parsed line by line after exploding their text; a file table
+    stored in a few large Parquet row groups would otherwise be parsed by a
+    few tasks. Each file stays whole in one partition.
+    """
+    parallelism = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(parallelism, "file_id")
 
 
 # --------------------------------------------------------------------------
@@ -99,20 +112,22 @@ def _lines_array(content: Column) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """The CSV fields of one line as an array: split on commas outside quotes,
-    surrounding quotes removed and doubled quotes unescaped; an empty field
-    (quoted or not) is null."""
+    """The CSV fields of one line as an array: surrounding quotes removed and
+    doubled quotes unescaped; an empty field (quoted or not) is null."""
     def unquote(f: Column) -> Column:
         value = F.when(f.rlike(r'^".*"$'),
                        F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"')).otherwise(f)
         return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
-    return F.transform(F.split(line, _FIELD_SEPARATOR, -1), unquote)
+    return F.transform(_raw_fields(line), unquote)
+
+
+def _raw_fields(line: Column) -> Column:
+    return F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
 
 
 def field_count(line: Column) -> Column:
-    """Number of CSV fields on a line: commas outside quoted text, plus one."""
-    unquoted = F.regexp_replace(line, r'"([^"]|"")*"', "")
-    return F.size(F.split(unquoted, ",", -1))
+    """Number of CSV fields on a line (commas outside quoted text, plus one)."""
+    return F.size(_raw_fields(line))
 
 
 def field_by_name(fields: Column, names: Column, name: str) -> Column:
@@ -367,8 +382,8 @@ def read_income(broker_files: DataFrame) -> DataFrame:
 def parse_money_fields(broker_files: DataFrame) -> DataFrame:
     """Every money and quantity field of every positions file (all snapshots),
     raw text beside its parsed value. Columns: file_id, line_no, field, raw, value."""
-    primary = sectioned_rows(broker_files.filter(F.col("feed") == PRIMARY_POSITIONS))
-    secondary = flat_rows(broker_files.filter(F.col("feed") == SECONDARY_POSITIONS))
+    primary = sectioned_rows(spread_files(broker_files.filter(F.col("feed") == PRIMARY_POSITIONS)))
+    secondary = flat_rows(spread_files(broker_files.filter(F.col("feed") == SECONDARY_POSITIONS)))
     cols = ["file_id", "line_no"] + [c for f in MONEY_FIELDS for c in (f"{f}_raw", f"has_{f}")]
     both = primary.select(*cols).unionByName(secondary.select(*cols))
     long = both.select("file_id", "line_no", F.explode(F.array(*[
@@ -383,6 +398,6 @@ def parse_money_fields(broker_files: DataFrame) -> DataFrame:
 def parse_income_amounts(broker_files: DataFrame) -> DataFrame:
     """Every amount of every income file (all snapshots), unreadable as 0.
     Columns: file_id, line_no, raw, value."""
-    rows = income_rows(broker_files.filter(F.col("feed") == PRIMARY_INCOME))
+    rows = income_rows(spread_files(broker_files.filter(F.col("feed") == PRIMARY_INCOME)))
     return rows.select("file_id", "line_no", F.col("amount_raw").alias("raw"),
                        parse_income_amount("amount_raw", MONEY).alias("value"))
