@@ -197,7 +197,8 @@ def upsert_budget_year(grid: DataFrame, lines: DataFrame, year_cols: DataFrame,
     one keep their grid as it is. Applying it to its own output changes
     nothing.
     """
-    valid = sheet_flags.filter(F.col("has_total")).select(*SHEET_KEYS)
+    valid = (sheet_flags.filter(F.col("has_total") & F.col("sheet").isin(*BUDGET_SHEETS))
+             .select(*SHEET_KEYS))
     v_lines = lines.join(valid, on=SHEET_KEYS, how="left_semi")
     targets = rollup.select("owner_id", "target_year").distinct()
     target_cols = (v_lines.select(*SHEET_KEYS).distinct()
