@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import budget as bd
 from ledgerlake.operators import expenses as ex
+from ledgerlake.session import shared_dir
 from ledgerlake.sources import budget_grid, ledger
 from ledgerlake.sources.tables import Tables
 
@@ -24,6 +25,26 @@ class Inputs:
         self.spark = spark
         self.tables = Tables(spark, tables_dir)
 
+    def materialize(self) -> "Inputs":
+        """Checkpoint the current-export table and its rows to the shared
+        work folder, for jobs that derive several outputs from them: later
+        stages read the checkpoint instead of rescanning the ledger, and a
+        lost executor does not replay the scan."""
+        shared_dir(self.spark)
+        self.current = self.current.checkpoint()
+        self.transactions = self.transactions.checkpoint()
+        return self
+
+    def materialize_alerts(self) -> "Inputs":
+        """Also checkpoint the three small alert tables (unmapped categories,
+        budget misses, abnormal rows), each read twice when alerts are
+        numbered and rendered."""
+        self.materialize()
+        self.unmapped = self.unmapped.checkpoint()
+        self.unmatched = self.unmatched.checkpoint()
+        self.abnormal = self.abnormal.checkpoint()
+        return self
+
     # --- expenses -------------------------------------------------------
     @cached_property
     def current(self) -> DataFrame:

@@ -9,7 +9,7 @@ from ledgerlake.operators import alerts as al
 from ledgerlake.operators import budget as bd
 from ledgerlake.operators import expenses as ex
 from ledgerlake.plans.context import Inputs
-from ledgerlake.session import new_run_dir, shared_dir
+from ledgerlake.session import new_run_dir
 from ledgerlake.sources import budget_grid, lookups
 
 
@@ -82,19 +82,22 @@ def category_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alert_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One table of each household's unmapped, budget and abnormal alerts."""
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs(spark, tables_dir).materialize_alerts()
     return al.alert_feed(inp.unmapped, inp.unmatched, inp.abnormal)
 
 
 def alert_log_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each household's alerts rendered as plain-text log lines."""
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs(spark, tables_dir).materialize_alerts()
     return al.alert_log_text(inp.tables.households, inp.unmapped, inp.unmatched, inp.abnormal)
 
 
 def parse_alert_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rendered alert logs read back into section and item rows."""
-    return al.parse_alert_log(alert_log_text(spark, tables_dir))
+    """Render the alert logs, save them, and read the saved logs back into
+    section and item rows (the dashboard reads logs, not the alert tables)."""
+    path = f"{new_run_dir(spark, 'alert-logs')}/alert_log"
+    alert_log_text(spark, tables_dir).write.mode("overwrite").parquet(path)
+    return al.parse_alert_log(spark.read.parquet(path))
 
 
 def run_expense_report_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
@@ -110,10 +113,7 @@ def run_expense_report_job(spark: SparkSession, tables_dir: str, out_dir: str) -
     once into the shared work folder: later stages read them back instead
     of rescanning the ledger, and a lost executor does not replay the scan.
     """
-    shared_dir(spark)
-    inp = Inputs(spark, tables_dir)
-    inp.current = inp.current.checkpoint()
-    inp.transactions = inp.transactions.checkpoint()
+    inp = Inputs(spark, tables_dir).materialize_alerts()
     inp.current.write.mode("overwrite").parquet(f"{out_dir}/current_exports")
     ex.transaction_register(inp.tagged).write.mode("overwrite").parquet(f"{out_dir}/register")
     inp.summary.write.mode("overwrite").parquet(f"{out_dir}/monthly_summary")

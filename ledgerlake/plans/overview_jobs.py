@@ -22,7 +22,7 @@ def household_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     Every part is a per-owner aggregate joined to the households table, so
     the join sides have one row per owner.
     """
-    inp = Inputs(spark, tables_dir)
+    inp = Inputs(spark, tables_dir).materialize()
     types = inp.summary.filter(F.col("level") == "type")
     sides = (types.groupBy("owner_id", "target_year")
              .agg(F.sum(F.when(F.col("txn_type") == EXPENSE, F.col("year_total"))).alias("_exp"),
