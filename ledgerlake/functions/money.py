@@ -93,3 +93,10 @@ def signed_percent(col: Column | str, decimals: int = 2) -> Column:
     c = _c(col)
     return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(
         F.concat(F.when(c >= 0, F.lit("+")).otherwise(F.lit("")), plain_fixed(c, decimals), F.lit("%")))
+
+
+def accounting_dollars(col: Column | str, decimals: int = 0) -> Column:
+    """Accounting style: ``$1,234`` and ``($1,234)`` for negatives; half-even."""
+    c = _c(col)
+    body = F.concat(F.lit("$"), F.format_number(F.abs(c), decimals))
+    return F.when(c < 0, F.concat(F.lit("("), body, F.lit(")"))).otherwise(body)

@@ -7,7 +7,9 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import parse_cell_number, parse_currency, parse_income_amount
+from ledgerlake.functions.money import (accounting_dollars, dollars, parse_cell_number,
+                                        parse_currency, parse_income_amount, signed_dollars,
+                                        signed_percent)
 from ledgerlake.functions.text import clean_category, strip_ws, title_label
 from ledgerlake.operators.numbering import nested_row_number
 from ledgerlake.sources.broker import csv_fields
@@ -60,3 +62,13 @@ def test_nested_row_number_matches_window(spark):
     want_desc = df.withColumn("w", F.row_number().over(
         Window.partitionBy("g").orderBy(F.col("d").desc(), "line")))
     assert desc.join(want_desc, ["g", "d", "line"]).filter(F.col("r") != F.col("w")).count() == 0
+
+
+def test_display_strings(spark):
+    df = spark.createDataFrame([("1234.50",), ("-40.00",), ("2.50",), ("0",)], "s string") \
+        .selectExpr("cast(s as decimal(18,2)) as x")
+    rows = df.select(dollars("x"), signed_dollars("x"), accounting_dollars("x")).collect()
+    assert [tuple(r) for r in rows] == [("$1,234", "+$1,234", "$1,234"), ("$-40", "$-40", "($40)"),
+                                        ("$2", "+$2", "$2"), ("$0", "+$0", "$0")]
+    pct = spark.createDataFrame([(12.345,), (-3.1,), (None,)], "p double")
+    assert [r[0] for r in pct.select(signed_percent("p")).collect()] == ["+12.35%", "-3.10%", None]
