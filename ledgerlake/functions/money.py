@@ -100,3 +100,18 @@ def accounting_dollars(col: Column | str, decimals: int = 0) -> Column:
     c = _c(col)
     body = F.concat(F.lit("$"), F.format_number(F.abs(c), decimals))
     return F.when(c < 0, F.concat(F.lit("("), body, F.lit(")"))).otherwise(body)
+
+
+def to_cents(col: Column | str) -> Column:
+    """A cents amount (``decimal(18,2)``) as a whole number of cents.
+
+    Summing ``bigint`` cents is plain long arithmetic, while summing the
+    decimal widens it past 18 digits, where every addition goes through
+    arbitrary-precision objects. A long holds sums up to about 9e16 dollars.
+    """
+    return (_c(col) * F.lit(100)).cast("bigint")
+
+
+def from_cents(col: Column | str, dtype: str = MONEY) -> Column:
+    """Whole cents back to an exact money decimal."""
+    return (_c(col).cast("decimal(20,0)") / F.lit(100)).cast(dtype)

@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whitespace as a spreadsheet or CSV user means it: ASCII blanks and tabs,
-# Unicode spaces (no-break, em, ideographic, ...) and the information
-# separators U+001C..U+001F. (?U) makes \s follow the Unicode definition.
-_WS = r"[\s\x{1c}-\x{1f}]"
-_OUTER_WS = rf"(?U)^{_WS}+|{_WS}+$"
+# Whitespace as Python's str.strip() removes it: ASCII blanks, tabs and line
+# breaks, the information separators U+001C..U+001F, and the Unicode
+# spaces (no-break, en/em, ideographic, ...). Listed by that rule.
+WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
 BLANK_CATEGORY = "(blank)"
 
 
 def strip_ws(col: Column | str) -> Column:
-    """Remove outer whitespace, including tabs and Unicode spaces (inner text kept)."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, _OUTER_WS, "")
+    """Remove outer whitespace, including tabs and Unicode spaces (inner text
+    kept). ``btrim`` with an explicit character set is a plain codegen'd
+    string scan, not a regular expression."""
+    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(WHITESPACE))
 
 
 def clean_category(col: Column | str) -> Column:

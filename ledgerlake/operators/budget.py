@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import MONEY
+from ledgerlake.functions.money import MONEY, from_cents
 from ledgerlake.functions.text import label_key
 from ledgerlake.operators.expenses import EXPENSE, INCOME, with_type
 from ledgerlake.sources.budget_grid import SHEET_KEYS
@@ -24,7 +24,7 @@ RECENT_YEARS = 5
 def category_totals(stats: DataFrame, types: DataFrame) -> DataFrame:
     """Signed total over all dates per Expense or Income category (0 if all null)."""
     per_cat = (stats.groupBy("owner_id", "category")
-               .agg(F.coalesce(F.sum("amount_sum"), F.lit(0)).cast(MONEY).alias("total")))
+               .agg(from_cents(F.coalesce(F.sum("cents"), F.lit(0))).alias("total")))
     return (with_type(per_cat, types).filter(F.col("txn_type").isin(*BUDGET_SHEETS))
             .select("owner_id", "txn_type", "category", "total"))
 

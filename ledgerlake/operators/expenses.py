@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import MONEY
+from ledgerlake.functions.money import MONEY, from_cents, to_cents
 from ledgerlake.operators.numbering import line_block, nested_row_number
 from ledgerlake.sources.lookups import CATEGORY_TYPE, read_lookups
 
@@ -56,11 +56,13 @@ def tag_transactions(transactions: DataFrame, types: DataFrame) -> DataFrame:
 
 
 def month_stats(transactions: DataFrame) -> DataFrame:
-    """Signed sum, row count and non-null count per owner, category and month."""
+    """Signed sum (in whole cents, ``cents``), row count and non-null count
+    per owner, category and month. Null amounts add nothing; ``cents`` is
+    null when every amount of the group is null."""
     return (transactions
             .groupBy("owner_id", "category",
                      F.year("txn_date").alias("year"), F.month("txn_date").alias("month"))
-            .agg(F.sum("amount").alias("amount_sum"),
+            .agg(F.sum(to_cents("amount")).alias("cents"),
                  F.count(F.lit(1)).alias("rows"),
                  F.count("amount").alias("amounts")))
 
@@ -94,13 +96,13 @@ def monthly_category_pivot(stats: DataFrame, types: DataFrame, target: DataFrame
     """
     t = target.select("owner_id", "target_year")
     in_year = F.col("year") == F.col("target_year")
-    month_sums = [F.coalesce(F.sum(F.when(in_year & (F.col("month") == m), F.col("amount_sum"))),
-                             F.lit(0)).cast(MONEY).alias(name)
+    month_sums = [from_cents(F.coalesce(F.sum(F.when(in_year & (F.col("month") == m), F.col("cents"))),
+                                        F.lit(0))).alias(name)
                   for m, name in zip(range(1, 13), MONTH_COLS)]
     per_cat = (stats.join(t, on="owner_id", how="inner")
                .groupBy("owner_id", "target_year", "category")
                .agg(*month_sums,
-                    F.coalesce(F.sum("amount_sum"), F.lit(0)).cast(MONEY).alias("all_years_total")))
+                    from_cents(F.coalesce(F.sum("cents"), F.lit(0))).alias("all_years_total")))
     year_total = sum((F.col(c) for c in MONTH_COLS[1:]), F.col(MONTH_COLS[0])).cast(MONEY)
     return (with_type(per_cat, types)
             .select("owner_id", "target_year", "txn_type", "category", *MONTH_COLS,
@@ -147,7 +149,7 @@ def unmapped_categories(stats: DataFrame, types: DataFrame) -> DataFrame:
     category, with the owner's category count and overall total repeated."""
     per_cat = (stats.groupBy("owner_id", "category")
                .agg(F.sum("rows").cast("long").alias("txn_count"),
-                    F.coalesce(F.sum("amount_sum"), F.lit(0)).cast(MONEY).alias("total")))
+                    from_cents(F.coalesce(F.sum("cents"), F.lit(0))).alias("total")))
     unmapped = with_type(per_cat, types).filter(F.col("txn_type") == UNMAPPED)
     w = Window.partitionBy("owner_id")
     return unmapped.select(
