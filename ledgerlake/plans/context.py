@@ -93,7 +93,9 @@ class Inputs:
     # --- budget ---------------------------------------------------------
     @cached_property
     def budget_cells(self) -> DataFrame:
-        return self.tables.budget_cells
+        # A cell is identified by owner, sheet, row and column; repeated
+        # copies of one cell would otherwise repeat lines and amounts.
+        return self.tables.budget_cells.dropDuplicates(["owner_id", "sheet", "row_no", "col_no"])
 
     @cached_property
     def lines(self) -> DataFrame:
