@@ -274,3 +274,35 @@ def category_benchmark(transactions: DataFrame, types: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("long").alias("households"),
                  F.sum("spend").cast(MONEY).alias("total_spend"),
                  F.median(F.col("spend").cast("double")).alias("median_spend")))
+
+
+def category_trend(transactions: DataFrame, types: DataFrame) -> DataFrame:
+    """Month-over-month spending per household and Expense category.
+
+    Spend is the negated sum of a month's non-null amounts. Every calendar
+    month from the category's first to its last month with spending gets a
+    row (0 in between); ``change`` is the difference to the previous month
+    and ``change_pct`` that difference as a percent of a positive previous
+    spend. Windows run per household and category, over its months only.
+    Columns: owner_id, category, month_start, spend, prev_spend, change,
+    change_pct.
+    """
+    monthly = (transactions.filter(F.col("amount").isNotNull())
+               .groupBy("owner_id", "category", F.trunc("txn_date", "month").alias("month_start"))
+               .agg(F.sum(to_cents("amount")).alias("cents")))
+    expense = monthly.join(types.filter(F.col("txn_type") == EXPENSE),
+                           on=["owner_id", "category"], how="left_semi")
+    spans = expense.groupBy("owner_id", "category").agg(F.min("month_start").alias("first"),
+                                                        F.max("month_start").alias("last"))
+    months = spans.select("owner_id", "category", F.explode(
+        F.sequence("first", "last", F.expr("interval 1 month"))).alias("month_start"))
+    filled = (months.join(expense, on=["owner_id", "category", "month_start"], how="left")
+              .withColumn("spend", from_cents(-F.coalesce(F.col("cents"), F.lit(0)))))
+    w = Window.partitionBy("owner_id", "category").orderBy("month_start")
+    prev = F.lag("spend").over(w)
+    return (filled.withColumn("prev_spend", prev)
+            .select("owner_id", "category", "month_start", "spend", "prev_spend",
+                    (F.col("spend") - F.col("prev_spend")).cast(MONEY).alias("change"),
+                    F.when(F.col("prev_spend") > 0,
+                           F.lit(100.0) * (F.col("spend") - F.col("prev_spend")).cast("double")
+                           / F.col("prev_spend").cast("double")).alias("change_pct")))

@@ -131,3 +131,9 @@ def run_expense_report_job(spark: SparkSession, tables_dir: str, out_dir: str) -
 def expense_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The expense report job writing into a fresh folder under the shared work folder."""
     return run_expense_report_job(spark, tables_dir, new_run_dir(spark, "expense-report"))
+
+
+def category_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-over-month change of each household's spending per category."""
+    inp = Inputs(spark, tables_dir)
+    return ex.category_trend(inp.transactions, inp.types)
