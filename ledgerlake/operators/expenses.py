@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import MONEY, from_cents, to_cents
 from ledgerlake.operators.numbering import line_block, nested_row_number
+from ledgerlake.operators.quantiles import exact_median
 from ledgerlake.sources.lookups import CATEGORY_TYPE, read_lookups
 
 UNMAPPED = "UNMAPPED"
@@ -263,17 +264,21 @@ def category_benchmark(transactions: DataFrame, types: DataFrame) -> DataFrame:
     A household's spend is the negated sum of its Expense amounts in that
     category and month. Per category and month: how many households spend,
     their total, and the exact median household spend. Households are
-    aggregated first, so the cross-household step sees one row per household.
+    aggregated first, so the cross-household step sees one row per household;
+    the median uses ``exact_median``, which never holds a whole category-month
+    in one aggregation buffer.
     """
     spend = (transactions.filter(F.col("amount").isNotNull())
              .groupBy("owner_id", "category", F.trunc("txn_date", "month").alias("month_start"))
              .agg((-F.sum("amount")).alias("spend")))
     expense = spend.join(types.filter(F.col("txn_type") == EXPENSE),
                          on=["owner_id", "category"], how="inner")
-    return (expense.groupBy("category", "month_start")
-            .agg(F.count(F.lit(1)).cast("long").alias("households"),
-                 F.sum("spend").cast(MONEY).alias("total_spend"),
-                 F.median(F.col("spend").cast("double")).alias("median_spend")))
+    group = ["category", "month_start"]
+    totals = (expense.groupBy(*group)
+              .agg(F.count(F.lit(1)).cast("long").alias("households"),
+                   F.sum("spend").cast(MONEY).alias("total_spend")))
+    medians = exact_median(expense, group, "spend").select(*group, F.col("median").alias("median_spend"))
+    return totals.join(medians, on=group, how="inner")
 
 
 def category_trend(transactions: DataFrame, types: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from ledgerlake.functions.money import (accounting_dollars, dollars, parse_cell_
                                         signed_percent)
 from ledgerlake.functions.text import clean_category, strip_ws, title_label
 from ledgerlake.operators.numbering import nested_row_number
+from ledgerlake.operators.quantiles import exact_median
 from ledgerlake.sources.broker import csv_fields
 
 
@@ -72,3 +73,18 @@ def test_display_strings(spark):
                                         ("$2", "+$2", "$2"), ("$0", "+$0", "$0")]
     pct = spark.createDataFrame([(12.345,), (-3.1,), (None,)], "p double")
     assert [r[0] for r in pct.select(signed_percent("p")).collect()] == ["+12.35%", "-3.10%", None]
+
+
+def test_exact_median_matches_brute_force(spark):
+    rnd = random.Random(11)
+    # Made-up values: one hot group with many repeats, small and single-row groups.
+    rows = [("hot", float(rnd.randint(0, 400))) for _ in range(5000)]
+    rows += [("even", v) for v in (1.0, 2.0, 3.0, 10.0)] + [("one", 7.5), ("nulls", None), ("nulls", 4.0)]
+    rows += [("odd", float(rnd.random())) for _ in range(301)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.n, r.median) for r in exact_median(df, ["g"], "v", splits=16).collect()}
+    want = {r.g: (r.n, r.m) for r in df.groupBy("g").agg(F.count("v").alias("n"),
+                                                          F.median("v").alias("m")).collect()}
+    assert set(got) == set(want)
+    for g, (n, m) in want.items():
+        assert got[g][0] == n and abs(got[g][1] - m) < 1e-9, g
