@@ -222,3 +222,27 @@ def rejected_sheets(sheet_flags: DataFrame) -> DataFrame:
     """Sheets that cannot be updated because they lack a ``Total`` row."""
     return (sheet_flags.filter(~F.col("has_total"))
             .select(*SHEET_KEYS, F.lit("no Total row").alias("reason")))
+
+
+def budget_burn_rate(vs_actual: DataFrame, transactions: DataFrame, target: DataFrame) -> DataFrame:
+    """How fast each Expense budget line is being spent against the calendar.
+
+    ``as_of`` is the latest transaction date of the owner's current export in
+    its target year; ``elapsed_pct`` the share of that year passed by then;
+    ``spent_pct`` the actual rollup as a percent of the planned amount (null
+    unless planned is positive); ``pace_pct`` their difference (above 0:
+    ahead of the calendar). Columns: owner_id, line_no, label, target_year,
+    as_of, planned, actual, spent_pct, elapsed_pct, pace_pct.
+    """
+    as_of = (transactions.join(target.select("owner_id", "target_year"), "owner_id")
+             .filter(F.year("txn_date") == F.col("target_year"))
+             .groupBy("owner_id").agg(F.max("txn_date").alias("as_of")))
+    days_in_year = F.dayofyear(F.make_date(F.col("target_year"), F.lit(12), F.lit(31)))
+    elapsed = F.lit(100.0) * F.dayofyear("as_of") / days_in_year
+    spent = F.when(F.col("planned") > 0,
+                   F.lit(100.0) * F.col("actual").cast("double") / F.col("planned").cast("double"))
+    return (vs_actual.filter(F.col("sheet") == EXPENSE)
+            .join(as_of, "owner_id", "left")
+            .select("owner_id", "line_no", "label", "target_year", "as_of", "planned", "actual",
+                    spent.alias("spent_pct"), elapsed.cast("double").alias("elapsed_pct"))
+            .withColumn("pace_pct", F.col("spent_pct") - F.col("elapsed_pct")))

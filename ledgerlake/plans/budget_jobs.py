@@ -96,3 +96,9 @@ def run_cash_flow_dashboard_job(spark: SparkSession, tables_dir: str, out_dir: s
 def cash_flow_dashboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cash-flow dashboard job writing into a fresh folder under the shared work folder."""
     return run_cash_flow_dashboard_job(spark, tables_dir, new_run_dir(spark, "cash-flow-dashboard"))
+
+
+def budget_burn_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each Expense budget line spent so far against the share of the year passed."""
+    inp = Inputs(spark, tables_dir)
+    return bd.budget_burn_rate(bd.budget_vs_actual(inp.rollup, inp.grid), inp.transactions, inp.target)
