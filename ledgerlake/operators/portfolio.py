@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import INCOME, MONEY, QTY
+from ledgerlake.functions.money import INCOME, MONEY, QTY, parse_currency
 from ledgerlake.functions.text import account_key, title_label
+from ledgerlake.sources import broker
 from ledgerlake.sources.broker import CASH
 from ledgerlake.sources.lookups import ALLOCATION, read_lookups
 
@@ -178,3 +179,51 @@ def holdings_table(primary: DataFrame, secondary: DataFrame, income: DataFrame,
         "owner_id", "symbol", "description", "allocation", "account_name",
         account_type(F.col("account_name")).alias("account_type"),
         "quantity", "market_value", "cost_basis", "annual_income")
+
+
+def holdings_drift(broker_files: DataFrame) -> DataFrame:
+    """What changed between each household's two newest primary positions
+    snapshots, per symbol and account.
+
+    Quantities and values are summed per snapshot (0 when absent there);
+    ``status`` is ``new``, ``closed``, ``changed`` or ``same``. Households
+    with a single snapshot have no rows. Only file metadata is ranked; the
+    two chosen files are parsed like any positions file.
+    Columns: owner_id, symbol, account_name, prev_quantity, quantity,
+    prev_market_value, market_value, quantity_change, value_change, status.
+    """
+    primary = broker_files.filter(F.col("feed") == broker.PRIMARY_POSITIONS)
+    meta = primary.select("owner_id", "file_id", "file_name", "modified_at")
+    w = Window.partitionBy("owner_id").orderBy(
+        F.col("modified_at").desc(), F.col("file_name").asc(), F.col("file_id").asc())
+    ranked = meta.withColumn("snap", F.row_number().over(w)).filter(F.col("snap") <= 2)
+    two = ranked.groupBy("owner_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") == 2)
+    chosen = ranked.join(two.select("owner_id"), "owner_id", "left_semi").select("file_id", "snap")
+    files = broker.spread_files(primary.join(chosen, "file_id", "inner"))
+    rows = broker.sectioned_rows(files).join(chosen, "file_id", "inner")
+    rows = rows.filter(F.col("symbol").isNull() | (F.col("symbol") != broker.PRIMARY_TOTAL_SYMBOL))
+    symbol = (F.when(F.col("symbol") == broker.PRIMARY_CASH_SYMBOL, F.lit(CASH))
+              .otherwise(F.col("symbol")))
+    qty = F.coalesce(parse_currency("quantity_raw", QTY), F.lit(0))
+    value = F.coalesce(parse_currency("market_value_raw", MONEY), F.lit(0))
+
+    def in_snap(col: Column, snap: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("snap") == snap, col)), F.lit(0))
+
+    sums = (rows.groupBy("owner_id", symbol.alias("symbol"), "account_name")
+            .agg(in_snap(qty, 2).cast(QTY).alias("prev_quantity"),
+                 in_snap(qty, 1).cast(QTY).alias("quantity"),
+                 in_snap(value, 2).cast(MONEY).alias("prev_market_value"),
+                 in_snap(value, 1).cast(MONEY).alias("market_value"),
+                 F.max((F.col("snap") == 2).cast("int")).alias("_in_prev"),
+                 F.max((F.col("snap") == 1).cast("int")).alias("_in_new")))
+    status = (F.when(F.col("_in_prev") == 0, F.lit("new"))
+              .when(F.col("_in_new") == 0, F.lit("closed"))
+              .when((F.col("quantity") != F.col("prev_quantity"))
+                    | (F.col("market_value") != F.col("prev_market_value")), F.lit("changed"))
+              .otherwise(F.lit("same")))
+    return sums.select("owner_id", "symbol", "account_name", "prev_quantity", "quantity",
+                       "prev_market_value", "market_value",
+                       (F.col("quantity") - F.col("prev_quantity")).cast(QTY).alias("quantity_change"),
+                       (F.col("market_value") - F.col("prev_market_value")).cast(MONEY).alias("value_change"),
+                       status.alias("status"))

@@ -172,6 +172,11 @@ def attach_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
         "owner_id", "symbol", "account_name", "description", "allocation")
 
 
+def holdings_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes between each household's two newest primary positions snapshots."""
+    return pf.holdings_drift(Tables(spark, tables_dir).broker_files)
+
+
 # --- dashboard figures -------------------------------------------------------
 
 def holding_gain(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -148,3 +148,34 @@ def test_market_statistics(spark, folder):
     assert pairs[("AAA", "AAA")].correlation == 1.0
     divs = _by(mk.prior_year_dividends(prices, t.payouts, as_of=dt.date(2025, 6, 30)), "symbol")
     assert divs["AAA"].dividends == Decimal("0.750000") and divs["BBB"].dividends == 0
+
+
+def test_holdings_drift_between_snapshots(spark, tmp_path):
+    newer = "\n".join([
+        '"Positions as of 07/31/2025"',
+        "Joint_Brokerage ...111",
+        '"Symbol","Description","Qty (Quantity)","Mkt Val (Market Value)","Cost Basis"',
+        '"AAA","Alpha Fund","12","$1,300.00","$900.00"',
+        '"BBB","Beta Corp","3","$90.00","$80.00"',
+        '"Cash & Cash Investments","--","--","$200.00","--"',
+        "",
+        "Roth IRA ...222",
+        '"Symbol","Description","Qty (Quantity)","Cost Basis","Mkt Val (Market Value)"',
+        '"AAA","Alpha Fund","30","$0.00","$3,000.00"',
+    ])
+    base = fixtures.tables(spark)
+    extra = spark.createDataFrame(
+        [(13, fixtures.OWNER, "positions_primary", "All-Accounts-Positions-2025-07-31.csv",
+          dt.datetime(2025, 7, 31, 10), newer)], base["broker_files"].schema)
+    folder = fixtures.write_tables(spark, str(tmp_path / "t"),
+                                   {"broker_files": base["broker_files"].unionByName(extra)})
+    drift = _by(portfolio_jobs.holdings_drift(spark, folder), "symbol", "account_name")
+    assert drift[("AAA", "Joint_Brokerage")].status == "changed"
+    assert drift[("AAA", "Joint_Brokerage")].quantity_change == Decimal("2")
+    assert drift[("AAA", "Joint_Brokerage")].value_change == Decimal("300.00")
+    assert drift[("BBB", "Joint_Brokerage")].status == "new"
+    assert drift[("SWVXX", "Joint_Brokerage")].status == "closed"
+    assert drift[("SWVXX", "Joint_Brokerage")].value_change == Decimal("-500.00")
+    assert drift[("CASH", "Joint_Brokerage")].status == "same"
+    assert drift[("AAA", "Roth IRA")].status == "same"
+    assert portfolio_jobs.holdings_drift(spark, fixtures.write_tables(spark, str(tmp_path / "one"))).count() == 0
