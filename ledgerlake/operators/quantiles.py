@@ -25,17 +25,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.session import shared_dir
+
 
 def exact_median(values: DataFrame, group_cols: Sequence[str], value_col: str,
-                 splits: int = 256, accuracy: int = 10000) -> DataFrame:
+                 splits: int = 32, accuracy: int = 1000) -> DataFrame:
     """Exact median of ``value_col`` per group, nulls ignored.
 
     Columns: the group columns, ``n`` (non-null values), ``median`` (double).
     """
     g = list(group_cols)
+    shared_dir(values.sparkSession)
+    # Read three times below: checkpoint it once instead of recomputing the input.
     counted = (values.filter(F.col(value_col).isNotNull())
                .groupBy(*g, F.col(value_col).alias("_v"))
-               .agg(F.count(F.lit(1)).alias("_c")))
+               .agg(F.count(F.lit(1)).alias("_c"))
+               .checkpoint())
     fractions = [i / splits for i in range(1, splits)]
     bounds = counted.groupBy(*g).agg(
         F.sum("_c").alias("n"),
