@@ -179,3 +179,30 @@ def test_holdings_drift_between_snapshots(spark, tmp_path):
     assert drift[("CASH", "Joint_Brokerage")].status == "same"
     assert drift[("AAA", "Roth IRA")].status == "same"
     assert portfolio_jobs.holdings_drift(spark, fixtures.write_tables(spark, str(tmp_path / "one"))).count() == 0
+
+
+def test_alert_log_lines_and_parse(spark, folder):
+    lines = [r.line for r in sorted(expense_jobs.alert_log_text(spark, folder).collect(),
+                                    key=lambda r: r.line_no)]
+    others = "CATEGORIES ROLLED INTO 'OTHERS' (add an alias in budget_category_aliases.csv if one deserves its own row):"
+    assert lines == [
+        "Alerts - generated 2026-01-01 00:00", "=" * 60, "",
+        "UNMAPPED CATEGORIES (add to category_type_mapping.csv):",
+        "  - Mystery  (1 txns, $-7.00)", "",
+        f"EXPENSE {others}", "  - Hobbies  ($-25.00)", "",
+        f"INCOME {others}", "  - Rebates  ($15.00)", "",
+        "ABNORMAL TRANSACTIONS (2 flagged):",
+        "  - 2025-03-01  Groceries                 $   -2,500.00  Party  (Card)",
+        "  - 2025-02-15  Paychecks                 $    2,000.01  Payroll  (Checking)",
+        ""]
+    parsed = sorted((r.section, r.item_no, r.item, r.run_label)
+                    for r in expense_jobs.parse_alert_log(spark, folder).collect())
+    assert parsed == [
+        ("abnormal", 1, "2025-03-01  Groceries                 $   -2,500.00  Party  (Card)", "2026-01-01 00:00"),
+        ("abnormal", 2, "2025-02-15  Paychecks                 $    2,000.01  Payroll  (Checking)", "2026-01-01 00:00"),
+        ("others", 1, "Hobbies  ($-25.00)", "2026-01-01 00:00"),
+        ("others", 2, "Rebates  ($15.00)", "2026-01-01 00:00"),
+        ("unmapped", 1, "Mystery  (1 txns, $-7.00)", "2026-01-01 00:00")]
+    feed = sorted((r.seq, r.kind, r.category) for r in expense_jobs.alert_feed(spark, folder).collect())
+    assert feed == [(1, "unmapped", "Mystery"), (2, "budget", "Hobbies"), (3, "budget", "Rebates"),
+                    (4, "abnormal", "Groceries"), (5, "abnormal", "Paychecks")]
