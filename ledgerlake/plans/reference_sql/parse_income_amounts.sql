@@ -4,11 +4,11 @@ WITH files AS (
 ), lines AS (
   SELECT file_id, owner_id, unnest(ls) AS line, unnest(generate_series(1, len(ls))) AS line_no,
          list_transform(list_transform(regexp_extract_all(ls[2], '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
-           lambda f: nullif(CASE WHEN regexp_full_match(f, '".*"') THEN replace(f[2:-1], '""', '"') ELSE f END, '')), lambda n: regexp_replace(n, '^[\s\v\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\v\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g')) AS names
+           lambda f: nullif(CASE WHEN regexp_full_match(f, '".*"') THEN replace(substring(f, 2, length(f) - 2), '""', '"') ELSE f END, '')), lambda n: regexp_replace(n, '^[\s\v\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\v\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g')) AS names
   FROM files
 ), rows AS (
   SELECT file_id, owner_id, line_no, names, list_transform(regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
-           lambda f: nullif(CASE WHEN regexp_full_match(f, '".*"') THEN replace(f[2:-1], '""', '"') ELSE f END, '')) AS fs
+           lambda f: nullif(CASE WHEN regexp_full_match(f, '".*"') THEN replace(substring(f, 2, length(f) - 2), '""', '"') ELSE f END, '')) AS fs
   FROM lines WHERE line_no >= 3 AND regexp_replace(line, '^[\s\v\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\v\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g') <> ''
 ), raw AS (
   SELECT file_id, owner_id, line_no,
