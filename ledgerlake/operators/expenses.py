@@ -225,21 +225,29 @@ def abnormal_reason(category: Column, threshold: Column) -> Column:
                     F.lit('" (threshold $'), F.format_number(threshold, 0), F.lit(")"))
 
 
+def flagged_rows(transactions: DataFrame, thresholds: DataFrame,
+                 floor: float = FLOOR_THRESHOLD) -> DataFrame:
+    """Rows whose absolute amount is strictly above their category's limit
+    (unranked), with ``txn_type`` and ``threshold``.
+
+    Every limit is at least ``floor``, so rows at or below it are dropped
+    before the join: the join only sees large transactions.
+    """
+    big = transactions.filter(F.abs("amount") > F.lit(floor))
+    return (big.join(thresholds.select("owner_id", "category", "txn_type", "threshold"),
+                     on=["owner_id", "category"], how="inner")
+            .filter(F.abs("amount").cast("double") > F.col("threshold")))
+
+
 def abnormal_transactions(transactions: DataFrame, thresholds: DataFrame,
                           floor: float = FLOOR_THRESHOLD) -> DataFrame:
     """Rows whose absolute amount is strictly above their category's limit,
     ranked per owner by absolute amount (largest first), date, line.
 
-    Every limit is at least ``floor``, so rows at or below it are dropped
-    before the join: the join only sees large transactions. The rank comes
-    from ``nested_row_number`` so a household with many flagged rows is not
-    ranked in a single task.
+    The rank comes from ``nested_row_number`` so a household with many
+    flagged rows is not ranked in a single task.
     """
-    big = transactions.filter(F.abs("amount") > F.lit(floor))
-    flagged = (big.join(thresholds.select("owner_id", "category", "txn_type", "threshold"),
-                        on=["owner_id", "category"], how="inner")
-               .filter(F.abs("amount").cast("double") > F.col("threshold"))
-               .withColumn("_abs", F.abs("amount")))
+    flagged = flagged_rows(transactions, thresholds, floor).withColumn("_abs", F.abs("amount"))
     ranked = nested_row_number(flagged, ["owner_id"],
                                [[("_abs", False)], [("txn_date", True)], [("line_no", True)]],
                                out_col="rank")

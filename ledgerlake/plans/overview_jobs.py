@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import INCOME, MONEY, QTY
 from ledgerlake.operators import dashboard as db
+from ledgerlake.operators import expenses as ex
 from ledgerlake.operators.expenses import EXPENSE, INCOME as INCOME_TYPE
 from ledgerlake.plans.context import Inputs
 from ledgerlake.plans.market_jobs import MarketInputs
@@ -31,7 +32,8 @@ def household_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
         sides.drop("target_year"), on="owner_id", how="left")
     counts = inp.current.select("owner_id", F.col("line_count").alias("_rows"))
     unmapped = inp.unmapped.groupBy("owner_id").agg(F.count(F.lit(1)).alias("_unmapped"))
-    abnormal = inp.abnormal.groupBy("owner_id").agg(F.count(F.lit(1)).alias("_abnormal"))
+    abnormal = (ex.flagged_rows(inp.transactions, inp.thresholds)
+                .groupBy("owner_id").agg(F.count(F.lit(1)).alias("_abnormal")))
     kpis = db.portfolio_kpis(PortfolioInputs(spark, tables_dir).holdings).select(
         "owner_id", "total_value", "total_income")
     has_export = F.col("target_year").isNotNull()
