@@ -2,7 +2,8 @@
 
 The normalised texts are range-partitioned by sampled splitters and sorted
 (externally, with spill) inside each partition, so equal texts end up next to
-each other and are compared in full. A text that fills more than its share of
+each other and are compared in full. The splitters are sampled from the texts'
+first characters and digests, which keeps the sample small. A text that fills more than its share of
 the rows would land in one task; its rows are therefore dealt over several
 runs of the sort, and the runs' results are merged afterwards.
 """
@@ -60,12 +61,14 @@ def find_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     runs = F.coalesce(F.col("runs"), F.lit(1))
     texts = (rows.join(F.broadcast(crowded), "rough", "left")
              .select("doc_id", lower_ascii(F.col("text")).alias("content"), (runs > 1).alias("split"),
-                     F.when(runs > 1, F.pmod(F.xxhash64("doc_id"), runs)).otherwise(F.lit(0)).alias("run")))
-    equal = Window.partitionBy("content", "run")
-    newest_first = equal.orderBy(F.desc("doc_id"))
+                     F.when(runs > 1, F.pmod(F.xxhash64("doc_id"), runs)).otherwise(F.lit(0)).alias("run"))
+             .withColumn("text_sha256", F.sha2("content", 256))
+             .withColumn("head", F.concat(F.substring("content", 1, 32), F.col("text_sha256"))))
+    newest_first = Window.partitionBy("head", "run", "content").orderBy(F.desc("doc_id"))
+    equal = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     compared = saved(
-        texts.repartitionByRange("content", "run")
-        .select("doc_id", "split", F.sha2("content", 256).alias("text_sha256"),
+        texts.repartitionByRange("head", "run")
+        .select("doc_id", "split", "text_sha256",
                 F.max("doc_id").over(equal).alias("run_keep"), F.count("*").over(equal).alias("run_size"),
                 F.row_number().over(newest_first).alias("place")),
         "content-sort")
