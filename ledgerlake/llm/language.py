@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.linear import fit_svm, hash_sample
+from ledgerlake.llm.storage import in_parts
 
 UNKNOWN = "und"
 #: Families of ISO 639-1 codes. A language not listed is a family of its own.
@@ -105,10 +106,9 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter("lang is not null and text is not null")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for part in (batch[i:i + 200] for i in range(0, len(batch), 200)):
-                part = part[part["text"].map(lambda t: bool(_LETTER.search(t)))]
-                yield pd.DataFrame({"lang": part["lang"], "x": [describe(t).astype("<f2").tobytes() for t in part["text"]]})
+        for part in in_parts(batches):
+            part = part[part["text"].map(lambda t: bool(_LETTER.search(t)))]
+            yield pd.DataFrame({"lang": part["lang"], "x": [describe(t).astype("<f2").tobytes() for t in part["text"]]})
 
     sample = hash_sample(rows, "id", F.col("lang"), max_per_language).mapInPandas(run, "lang string, x binary").toPandas()
     x = np.array([np.frombuffer(v, dtype="<f2") for v in sample["x"]], dtype=np.float32).reshape(-1, FEATURES)

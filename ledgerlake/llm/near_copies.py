@@ -4,7 +4,7 @@ The work narrows step by step:
 
 1. Documents with the same words are one class and go on as one document.
 2. Documents whose smallest shingle hashes nobody else has cannot have a
-   partner and drop out (chance of losing a pair: below one in 10^10).
+   partner and drop out (chance of losing a pair: below one in 10^9).
 3. The rest are indexed by their rarest shingles. Sets this similar must meet
    in that prefix, and the positions of the meeting shingle bound how much
    they can still share, so most list entries are skipped unseen.
@@ -26,20 +26,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import connected_components
-from ledgerlake.llm.storage import saved
+from ledgerlake.llm.storage import in_parts, saved
 
 SHINGLE_WORDS = 5
 #: Smallest shared part of the united shingles, in percent.
 PERCENT = 80
 #: How many of a document's smallest hashes the first sieve looks at, and the share others must have, too.
-SKETCH, SKETCH_SHARED = 24, 0.15
+SKETCH, SKETCH_SHARED = 32, 0.3
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
 
 
 class Shingler:
     """Shingle sets as sorted 64-bit hashes; remembers the hashes of words."""
 
-    def __init__(self, max_words: int = 500_000):
+    def __init__(self, max_words: int = 300_000):
         self.known: dict[bytes, int] = {}
         self.max_words = max_words
 
@@ -70,12 +70,12 @@ def _sketch(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler()
-        for batch in batches:
-            words = [shingler.words(t) for t in batch["text"]]
+        for rows in in_parts(batches):
+            words = [shingler.words(t) for t in rows["text"]]
             sets = [shingler.shingles(w) for w in words]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets],
+            yield pd.DataFrame({"doc_id": rows["doc_id"], "n_shingles": [len(s) for s in sets],
                                 "words_key": [xxhash.xxh3_128_digest(b" ".join(w)) if w else None for w in words],
-                                "sketch": [s[:SKETCH] for s in sets]})
+                                "sketch": [s[:SKETCH].copy() for s in sets]})
 
     return docs.mapInPandas(run, "doc_id long, n_shingles long, words_key binary, sketch array<long>")
 
@@ -85,10 +85,9 @@ def _full_sets(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler()
-        for batch in batches:
-            for rows in (batch[i:i + 500] for i in range(0, len(batch), 500)):
-                sets = [shingler.shingles(shingler.words(t)) for t in rows["text"]]
-                yield pd.DataFrame({"id": rows["doc_id"], "n": [len(s) for s in sets], "shingles": sets})
+        for rows in in_parts(batches):
+            sets = [shingler.shingles(shingler.words(t)) for t in rows["text"]]
+            yield pd.DataFrame({"id": rows["doc_id"], "n": [len(s) for s in sets], "shingles": sets})
 
     return docs.mapInPandas(run, "id long, n long, shingles array<long>")
 
@@ -117,10 +116,13 @@ def _postings(sets: DataFrame) -> DataFrame:
 
 
 def _can_link(a: str, b: str) -> Column:
-    """Do sizes and positions of two postings of one shingle leave room for enough common shingles?"""
+    """Do two postings leave room for enough common shingles, if the sets meet here for the first time?
+
+    Similar sets pass where they first meet in the order of rarity; it does no
+    harm if they fail at later shingles.
+    """
     n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
-    at_a, at_b = F.col(f"{a}.position"), F.col(f"{b}.position")
-    most = F.least(at_a, at_b) + F.least(n_a - at_a, n_b - at_b)
+    most = 1 + F.least(n_a - F.col(f"{a}.position"), n_b - F.col(f"{b}.position"))
     return (100 * F.least(n_a, n_b) >= PERCENT * F.greatest(n_a, n_b)) & (most * (100 + PERCENT) >= PERCENT * (n_a + n_b))
 
 
@@ -148,8 +150,11 @@ def _remaining_pairs(postings: DataFrame, links: DataFrame) -> DataFrame:
     again = links.select(F.col("a").alias("first"), F.col("b").alias("second"))
     group = upward.join(again, "first", "left").select("id", F.coalesce(F.least("first", "second"), "first").alias("group"))
     placed = saved(postings.join(group, "id", "left").withColumn("group", F.coalesce("group", "id")), "placed-postings")
-    groups = saved(placed.select("hash", "group").distinct(), "groups-in-lists")
-    crossing = groups.alias("x").join(groups.alias("y"), "hash").filter("x.group < y.group").select(
+    groups = saved(placed.groupBy("hash", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max(F.col("n") - F.col("position")).alias("rest")),
+                   "groups-in-lists")
+    sizes_meet = (100 * F.col("x.most") >= PERCENT * F.col("y.least")) & (100 * F.col("y.most") >= PERCENT * F.col("x.least"))
+    room = (1 + F.least("x.rest", "y.rest")) * (100 + PERCENT) >= PERCENT * (F.col("x.least") + F.col("y.least"))
+    crossing = groups.alias("x").join(groups.alias("y"), "hash").filter(F.expr("x.group < y.group") & sizes_meet & room).select(
         "hash", F.col("x.group").alias("one"), F.col("y.group").alias("other"))
     first = crossing.join(placed.withColumnRenamed("group", "one"), ["hash", "one"])
     return (first.alias("p").join(placed.withColumnRenamed("group", "other").alias("q"), ["hash", "other"]).filter(_can_link("p", "q"))

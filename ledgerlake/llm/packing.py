@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.latin import LETTERS, SPACES, is_plain
-from ledgerlake.llm.storage import saved
+from ledgerlake.llm.storage import in_parts, saved
 from ledgerlake.llm.word_bpe import byte_letters
 
 SEQUENCE = 1024
@@ -85,15 +85,14 @@ def tokenize(docs: DataFrame, definition: str) -> DataFrame:
         bpe, part = shared_bpe(definition), TaskContext.get().partitionId()
         end = bytes(bpe.kind.itemsize)
         queued: dict[str, int] = {}
-        for batch in batches:
-            for rows in (batch[i:i + 1000] for i in range(0, len(batch), 1000)):
-                ids = [bpe.encode(t or "") + end for t in rows["text"]]
-                n = [len(x) // bpe.kind.itemsize for x in ids]
-                at = []
-                for source, k in zip(rows["source"], n):
-                    at.append(queued.get(source, 0))
-                    queued[source] = at[-1] + k
-                yield pd.DataFrame({"doc_id": rows["doc_id"], "source": rows["source"], "part": part, "at": at, "n": n, "ids": ids})
+        for rows in in_parts(batches):
+            ids = [bpe.encode(t or "") + end for t in rows["text"]]
+            n = [len(x) // bpe.kind.itemsize for x in ids]
+            at = []
+            for source, k in zip(rows["source"], n):
+                at.append(queued.get(source, 0))
+                queued[source] = at[-1] + k
+            yield pd.DataFrame({"doc_id": rows["doc_id"], "source": rows["source"], "part": part, "at": at, "n": n, "ids": ids})
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("source", F.lit("")).alias("source"), F.col("text").cast("string").alias("text"))
     return rows.mapInPandas(run, "doc_id long, source string, part long, at long, n long, ids binary")

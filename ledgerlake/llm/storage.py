@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.session import new_run_dir
@@ -27,3 +30,10 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def in_parts(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """The batches that a Python task gets, in smaller parts, so that what it derives from them stays small."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch[start:start + rows]

@@ -20,6 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from ledgerlake.llm.latin import LETTERS, SPACES, is_plain
+from ledgerlake.llm.storage import in_parts
 
 _ENDINGS = "'s|'t|'re|'ve|'m|'ll|'d"
 _PLAIN_WORDS = re.compile(f"{_ENDINGS}|[{LETTERS}]+|[0-9]|[^{SPACES}{LETTERS}0-9]+")
@@ -121,10 +122,9 @@ def encode_texts(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = shared_bpe(definition)
-        for batch in batches:
-            for rows in (batch[i:i + 500] for i in range(0, len(batch), 500)):
-                ids = [bpe.encode(t or "") for t in rows.iloc[:, 1]]
-                yield pd.DataFrame({"doc_id": rows.iloc[:, 0], "ids": ids, "decoded": [bpe.decode(x) for x in ids]})
+        for rows in in_parts(batches):
+            ids = [bpe.encode(t or "") for t in rows.iloc[:, 1]]
+            yield pd.DataFrame({"doc_id": rows.iloc[:, 0], "ids": ids, "decoded": [bpe.decode(x) for x in ids]})
 
     kind = dict(docs.dtypes)[id_col]
     return docs.select(id_col, text_col).mapInPandas(run, f"doc_id {kind}, ids array<int>, decoded string")
