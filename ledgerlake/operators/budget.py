@@ -229,6 +229,7 @@ def budget_burn_rate(vs_actual: DataFrame, transactions: DataFrame, target: Data
 
     ``as_of`` is the latest transaction date of the owner's current export in
     its target year; ``elapsed_pct`` the share of that year passed by then;
+    ``vs_actual`` should hold that year's spending only;
     ``spent_pct`` the actual rollup as a percent of the planned amount (null
     unless planned is positive); ``pace_pct`` their difference (above 0:
     ahead of the calendar). Columns: owner_id, line_no, label, target_year,

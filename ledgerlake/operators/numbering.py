@@ -33,7 +33,8 @@ def nested_row_number(df: DataFrame, group_cols: Sequence[str],
 
     ``levels`` is a list of levels; each level is a list of ``(column,
     ascending)`` pairs. The full ordering is the concatenation of the levels.
-    Group and level columns must be non-null: offsets are joined back on them.
+    Nulls are values like any other: first in ascending order, last in
+    descending order.
     """
     group_cols = list(group_cols)
     result = df
@@ -48,8 +49,10 @@ def nested_row_number(df: DataFrame, group_cols: Sequence[str],
         w = (Window.partitionBy(*(group_cols + prefix)).orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, -1))
         off_name = f"_off{i}"
-        offsets = counts.select(*keys, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias(off_name))
-        result = result.join(offsets, on=keys, how="inner")
+        offsets = counts.select(*[F.col(k).alias(f"_key_{k}") for k in keys],
+                                F.coalesce(F.sum("_n").over(w), F.lit(0)).alias(off_name))
+        same = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
+        result = result.join(offsets, on=same, how="inner").drop(*[f"_key_{k}" for k in keys])
         offset_cols.append(off_name)
         prefix += level_cols
     last = levels[-1]

@@ -75,9 +75,22 @@ def budget_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bd.budget_vs_actual(inp.rollup, inp.grid)
 
 
+def run_upsert_budget_year(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Budget sheets with the target year's column replaced or added.
+
+    Writes the new sheets to ``out_dir``/budget_grid and the sheets rejected
+    for lacking a Total row to ``out_dir``/rejected_sheets; the input sheets
+    stay as they are. Returns the new sheets as written.
+    """
+    inp = Inputs(spark, tables_dir)
+    inp.upserted.write.parquet(f"{out_dir}/budget_grid")
+    bd.rejected_sheets(inp.sheet_flags).write.parquet(f"{out_dir}/rejected_sheets")
+    return spark.read.parquet(f"{out_dir}/budget_grid")
+
+
 def upsert_budget_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Budget sheets with the target year's column replaced or added."""
-    return Inputs(spark, tables_dir).upserted
+    """The budget update writing into a fresh folder under the shared work folder."""
+    return run_upsert_budget_year(spark, tables_dir, new_run_dir(spark, "budget-update"))
 
 
 def run_cash_flow_dashboard_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
@@ -101,4 +114,4 @@ def cash_flow_dashboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def budget_burn_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each Expense budget line spent so far against the share of the year passed."""
     inp = Inputs(spark, tables_dir)
-    return bd.budget_burn_rate(bd.budget_vs_actual(inp.rollup, inp.grid), inp.transactions, inp.target)
+    return bd.budget_burn_rate(bd.budget_vs_actual(inp.year_rollup, inp.grid), inp.transactions, inp.target)

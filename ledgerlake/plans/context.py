@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.operators import budget as bd
 from ledgerlake.operators import expenses as ex
@@ -93,9 +94,10 @@ class Inputs:
     # --- budget ---------------------------------------------------------
     @cached_property
     def budget_cells(self) -> DataFrame:
-        # A cell is identified by owner, sheet, row and column; repeated
-        # copies of one cell would otherwise repeat lines and amounts.
-        return self.tables.budget_cells.dropDuplicates(["owner_id", "sheet", "row_no", "col_no"])
+        # A cell is identified by owner, sheet, row and column. Of repeated
+        # copies the greatest text counts, so that the choice never varies.
+        return (self.tables.budget_cells.groupBy("owner_id", "sheet", "row_no", "col_no")
+                .agg(F.max("cell").alias("cell")))
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -122,6 +124,15 @@ class Inputs:
     def rollup(self) -> DataFrame:
         return bd.budget_rollup(self.resolved, self.lines, self.target)
 
+    @cached_property
+    def year_rollup(self) -> DataFrame:
+        """The rollup over transactions dated in the target year only."""
+        in_year = self.stats.join(self.target.select("owner_id", F.col("target_year").alias("year")),
+                                  ["owner_id", "year"], "left_semi")
+        resolved = bd.resolve_budget_line(bd.category_totals(in_year, self.types),
+                                          bd.budget_aliases(self.tables.lookup_rows), self.lines)
+        return bd.budget_rollup(resolved, self.lines, self.target)
+
     @cached_property
     def unmatched(self) -> DataFrame:
         return bd.budget_unmatched(self.resolved)

@@ -10,9 +10,9 @@ Three feeds:
 
 A file is split into numbered lines inside its own row (``posexplode``), so
 parsing needs no shuffle; the section a line belongs to is found with array
-functions over that file's line list. Fields are split by Spark's CSV parser
-(``from_csv``) and looked up by header name, because the column order differs
-between files and sections.
+functions over that file's line list. Fields are split by a regular expression
+and looked up by header name, because the column order differs between files
+and sections.
 """
 
 from __future__ import annotations
@@ -60,10 +60,10 @@ SECONDARY_SKIP_ACCOUNT = r"(?i)total|notes|\*"
 SECONDARY_PENDING = r"(?i)pending"
 SECONDARY_CASH_PATTERN = r"(?i)cash|core|vteb|xx"
 
-# One CSV field: at the line start or after a comma, either a double-quoted
-# text (with "" for a quote) or anything up to the next comma. Matching
-# fields left to right keeps the split linear in the line length.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its comma (the line gets one in front): either a
+# double-quoted text (with "" for a quote) or anything up to the next comma.
+# The possessive repetitions never go back, so long fields need no deep stack.
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 MONEY_FIELDS = ("quantity", "market_value", "cost_basis")
 
@@ -122,7 +122,7 @@ def csv_fields(line: Column) -> Column:
 
 
 def _raw_fields(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
 
 
 def field_count(line: Column) -> Column:
