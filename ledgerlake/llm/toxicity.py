@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.linear import fit_logistic, hash_sample
+from ledgerlake.llm.storage import saved
 
 _WORD = re.compile(r"[^\W_]+")
 #: Words that report what somebody else said.
@@ -172,13 +173,13 @@ def without_copies(texts: DataFrame) -> DataFrame:
     return marked.dropDuplicates(["low"]).dropDuplicates(["high"]).select(*texts.columns)
 
 
-def learn_terms(texts: DataFrame, evidence: float = 3.0) -> list[str]:
+def learn_terms(texts: DataFrame, evidence: float = 1.0) -> list[str]:
     """Words and word beginnings that are far more frequent in toxic texts than chance allows.
 
     texts: (text, toxic). A term's share of toxic texts is held against the
     share of all texts: the number of texts times the divergence of the two
-    must exceed the logarithm of the number of candidates per text, plus
-    ``evidence``.
+    must exceed the logarithm of the number of candidates, plus ``evidence``, so
+    that chance alone yields less than one term.
     """
     word = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
     stems = [F.transform(F.filter(word, lambda w: F.length(w) > k), lambda w: F.concat(F.substring(w, 1, k), F.lit("*"))) for k in STEMS]
@@ -188,9 +189,10 @@ def learn_terms(texts: DataFrame, evidence: float = 3.0) -> list[str]:
     base = total["toxic"] / total["n"]
     p = F.col("toxic") / F.col("n")
     divergence = F.col("n") * (p * F.log(p / base) + F.when(p < 1, (1 - p) * F.log((1 - p) / (1 - base))).otherwise(0.0))
-    found = (texts.select("toxic", F.explode(F.array_distinct(F.concat(word, *stems))).alias("term"))
-             .groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
-             .filter((F.col("toxic") >= 3) & (p > 0.8)).filter(divergence > np.log(300) + evidence).select("term").toPandas()["term"])
+    counted = saved(texts.select("toxic", F.explode(F.array_distinct(F.concat(word, *stems))).alias("term"))
+                    .groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).filter("n >= 3"), "term-counts")
+    limit = float(np.log(max(counted.count(), 1)) + evidence)
+    found = counted.filter((F.col("toxic") >= 3) & (p > 0.8)).filter(divergence > limit).select("term").toPandas()["term"]
     stems = tuple(t[:-1] for t in found if t.endswith("*"))
     covered = lambda t: any(t.startswith(s) and t.rstrip("*") != s for s in stems)
     whole = {t for t in found if not t.endswith("*")}
