@@ -8,7 +8,6 @@ own (one-versus-one), which only has to learn what tells these two apart.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.linear import fit_svm, hash_sample
-from ledgerlake.llm.storage import in_parts
+from ledgerlake.llm.storage import limit_batches
 
 UNKNOWN = "und"
 #: Families of ISO 639-1 codes. A language not listed is a family of its own.
@@ -105,12 +104,12 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     """Learn from about ``max_per_language`` whole texts of each language in ``labelled``; null languages are left out."""
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter("lang is not null and text is not null")
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in in_parts(batches):
-            part = part[part["text"].map(lambda t: bool(_LETTER.search(t)))]
-            yield pd.DataFrame({"lang": part["lang"], "x": [describe(t).astype("<f2").tobytes() for t in part["text"]]})
+    @F.pandas_udf("binary")
+    def described(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: describe(t).astype("<f2").tobytes() if _LETTER.search(t) else None)
 
-    sample = hash_sample(rows, "id", F.col("lang"), max_per_language).mapInPandas(run, "lang string, x binary").toPandas()
+    limit_batches(labelled.sparkSession)
+    sample = hash_sample(rows, "id", F.col("lang"), max_per_language).select("lang", described("text").alias("x")).toPandas().dropna()
     x = np.array([np.frombuffer(v, dtype="<f2") for v in sample["x"]], dtype=np.float32).reshape(-1, FEATURES)
     return LanguageModel.fit(x, sample["lang"].to_numpy(dtype=str)) if len(x) else LanguageModel([], {}, {})
 
@@ -122,5 +121,6 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([model.predict(t) for t in texts], columns=["lang", "score"])
 
+    limit_batches(docs.sparkSession)
     found = docs.withColumn("__language", predict(F.col(text_col)))
     return found.withColumns({"lang_pred": F.col("__language.lang"), "score": F.col("__language.score")}).drop("__language")

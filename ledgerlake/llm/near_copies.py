@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import connected_components
-from ledgerlake.llm.storage import in_parts, saved
+from ledgerlake.llm.storage import in_parts, limit_batches, saved
 
 SHINGLE_WORDS = 5
 #: Smallest shared part of the united shingles, in percent.
@@ -170,6 +170,7 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that
     can be reached over links.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sketched = saved(_sketch(texts), "sketches")
     classes = saved(sketched.filter("words_key is not null").groupBy("words_key").agg(

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.latin import LETTERS, SPACES, is_plain
-from ledgerlake.llm.storage import in_parts, saved
+from ledgerlake.llm.storage import in_parts, limit_batches, saved
 from ledgerlake.llm.word_bpe import byte_letters
 
 SEQUENCE = 1024
@@ -173,6 +173,7 @@ def pack_sequences(docs: DataFrame, definition: str, mixture: dict[str, float] |
     Returns one row per piece: ``doc_id``, ``start``, ``length``,
     ``ids_crc32``, ``doc_tokens``, ``sequence_id``, ``offset``, ``source``.
     """
+    limit_batches(docs.sparkSession)
     tokens = saved(tokenize(docs, definition), "tokens")
     kind = shared_bpe(definition).kind.str
 

@@ -32,6 +32,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Let the session hand texts to Python 4 MB at a time instead of 64 MB.
+
+    Executors keep their Python workers between jobs, and each worker keeps the
+    memory that its largest batch took.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def in_parts(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
     """The batches that a Python task gets, in smaller parts, so that what it derives from them stays small."""
     for batch in batches:
