@@ -39,7 +39,7 @@ _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
 class Shingler:
     """Shingle sets as sorted 64-bit hashes; remembers the hashes of words."""
 
-    def __init__(self, max_words: int = 300_000):
+    def __init__(self, max_words: int = 50_000):
         self.known: dict[bytes, int] = {}
         self.max_words = max_words
 

@@ -44,7 +44,7 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 class ByteBpe:
     """Token ids by a byte-level vocabulary, given as the JSON text of its tokenizer file."""
 
-    def __init__(self, definition: str, max_words: int = 400_000):
+    def __init__(self, definition: str, max_words: int = 100_000):
         spec = json.loads(definition)
         byte = {c: b for b, c in enumerate(byte_letters())}
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}

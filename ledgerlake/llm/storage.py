@@ -41,7 +41,7 @@ def limit_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
-def in_parts(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+def in_parts(batches: Iterator[pd.DataFrame], rows: int = 100) -> Iterator[pd.DataFrame]:
     """The batches that a Python task gets, in smaller parts, so that what it derives from them stays small."""
     for batch in batches:
         for start in range(0, len(batch), rows):
