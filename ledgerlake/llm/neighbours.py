@@ -121,7 +121,7 @@ def grow_forest(vectors: DataFrame, trees: int, leaf_rows: int, sample_rows: int
 
 
 def find_nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding",
-                 trees: int = 6, leaf_rows: int = 250, search_share: float = 0.8, sample_rows: int = 20_000) -> DataFrame:
+                 trees: int = 6, leaf_rows: int = 250, search_share: float = 1.0, sample_rows: int = 20_000) -> DataFrame:
     """The ``k`` nearest other vectors found for each row that meets ``is_query``.
 
     leaf_rows: how many vectors a leaf should hold. search_share: how many
