@@ -128,7 +128,8 @@ def find_nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str
     vectors a query looks at, counted once per tree, as a share of the table
     (``MIN_ROWS`` at least). Vectors without clear clusters need a large share:
     the default finds over nine in ten of the true neighbours among 64
-    independent components. Vectors that are null, zero or hold
+    independent components. As it is a share, the work grows with the number of
+    queries times that of vectors; give clustered vectors a smaller one. Vectors that are null, zero or hold
     null or non-finite components take no part, nor do those whose length
     differs from the most frequent one.
 
