@@ -182,7 +182,7 @@ def learn_terms(texts: DataFrame, evidence: float = 1.0) -> list[str]:
     that chance alone yields less than one term.
     """
     word = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
-    stems = [F.transform(F.filter(word, lambda w: F.length(w) > k), lambda w: F.concat(F.substring(w, 1, k), F.lit("*"))) for k in STEMS]
+    stems = [F.transform(F.filter(word, lambda w: F.length(w) >= k), lambda w: F.concat(F.substring(w, 1, k), F.lit("*"))) for k in STEMS]
     total = texts.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
     if not total["toxic"] or total["toxic"] == total["n"]:
         return []
@@ -192,11 +192,21 @@ def learn_terms(texts: DataFrame, evidence: float = 1.0) -> list[str]:
     counted = saved(texts.select("toxic", F.explode(F.array_distinct(F.concat(word, *stems))).alias("term"))
                     .groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).filter("n >= 3"), "term-counts")
     limit = float(np.log(max(counted.count(), 1)) + evidence)
-    found = counted.filter((F.col("toxic") >= 3) & (p > 0.8)).filter(divergence > limit).select("term").toPandas()["term"]
-    stems = tuple(t[:-1] for t in found if t.endswith("*"))
-    covered = lambda t: any(t.startswith(s) and t.rstrip("*") != s for s in stems)
-    whole = {t for t in found if not t.endswith("*")}
-    return sorted(t for t in found if not covered(t) or t in whole)
+    found = dict(counted.filter((F.col("toxic") >= 3) & (p > 0.8)).filter(divergence > limit).select("term", "n").toPandas().to_numpy())
+    words = {t for t in found if not t.endswith("*")}
+    return sorted(words | useful_stems({t[:-1]: n for t, n in found.items() if t not in words}, {w: found[w] for w in words}))
+
+
+def useful_stems(stems: dict[str, int], words: dict[str, int]) -> set[str]:
+    """The widest stems that unite several words, each as long as it can be without losing a text.
+
+    A stem that occurs in no more texts than one longer stem or one word says
+    nothing more than that and would only catch harmless words.
+    """
+    as_good = {(t[:k], n) for t, n in words.items() for k in STEMS}
+    as_good |= {(t[:k], n) for t, n in stems.items() for k in STEMS if k < len(t)}
+    kept = {t for t, n in stems.items() if (t, n) not in as_good}
+    return {t + "*" for t in kept if not any(t[:k] in kept for k in STEMS if k < len(t))}
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_per_class: int = 4000) -> ToxicityModel:

@@ -6,7 +6,7 @@ import numpy as np
 
 from ledgerlake.llm import corpus_queries
 from ledgerlake.llm.language import LanguageModel, fit_language_model, identify_language
-from ledgerlake.llm.toxicity import TermAutomaton, ToxicityModel, fit_toxicity, score_toxicity
+from ledgerlake.llm.toxicity import TermAutomaton, ToxicityModel, fit_toxicity, score_toxicity, useful_stems
 
 
 def test_held_out_languages(spark, medium_dir):
@@ -61,3 +61,9 @@ def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert all(r.score < 0.5 for r in score_toxicity(docs, model).collect())
+
+
+def test_word_beginnings_must_unite_several_words():
+    """A beginning that says no more than one word, or than a longer beginning, is dropped."""
+    stems = {"idi": 9, "idio": 9, "lowe": 30, "lowei": 30, "loweia": 12}
+    assert useful_stems(stems, {"idiot": 9, "loweian": 6, "loweiab": 6}) == {"lowei*"}
