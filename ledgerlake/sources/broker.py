@@ -85,6 +85,20 @@ def latest_broker_files(broker_files: DataFrame) -> DataFrame:
     return (meta.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r"))
 
 
+def files_by_day(broker_files: DataFrame) -> DataFrame:
+    """The file of each owner and feed that counts at the end of each day with a new one.
+
+    Columns: owner_id, feed, day, next_day (null for the newest file), file_id.
+    """
+    day = F.to_date("modified_at").alias("day")
+    meta = broker_files.select("owner_id", "feed", "file_id", "file_name", "modified_at", day)
+    newest_first = Window.partitionBy("owner_id", "feed", "day").orderBy(
+        F.col("modified_at").desc(), F.col("file_name").asc(), F.col("file_id").asc())
+    best = meta.withColumn("_r", F.row_number().over(newest_first)).filter(F.col("_r") == 1)
+    next_day = F.lead("day").over(Window.partitionBy("owner_id", "feed").orderBy("day"))
+    return best.select("owner_id", "feed", "day", next_day.alias("next_day"), "file_id")
+
+
 def newest_files(broker_files: DataFrame, feed: str) -> DataFrame:
     """Whole rows (with text) of each owner's newest file of ``feed``."""
     of_feed = broker_files.filter(F.col("feed") == feed)
@@ -219,7 +233,12 @@ def _money_columns(names: Column, getters: dict, present: dict) -> list[Column]:
 
 
 def read_sectioned_positions(broker_files: DataFrame) -> DataFrame:
-    """Typed positions of each owner's newest primary positions file.
+    """Typed positions of each owner's newest primary positions file."""
+    return sectioned_positions(newest_files(broker_files, PRIMARY_POSITIONS))
+
+
+def sectioned_positions(files: DataFrame) -> DataFrame:
+    """Typed positions of all the given primary positions files.
 
     ``Positions Total`` rows are dropped; the cash row's symbol becomes CASH;
     a missing quantity or market value is 0; the cost basis stays null when
@@ -227,7 +246,7 @@ def read_sectioned_positions(broker_files: DataFrame) -> DataFrame:
     Columns: owner_id, file_id, line_no, account_name, symbol, description,
     quantity, market_value, cost_basis.
     """
-    rows = sectioned_rows(newest_files(broker_files, PRIMARY_POSITIONS))
+    rows = sectioned_rows(files)
     rows = rows.filter(F.col("symbol").isNull() | (F.col("symbol") != PRIMARY_TOTAL_SYMBOL))
     symbol = F.when(F.col("symbol") == PRIMARY_CASH_SYMBOL, F.lit(CASH)).otherwise(F.col("symbol"))
     return rows.select(
@@ -305,7 +324,12 @@ def allowed_secondary_accounts(broker_files: DataFrame, households: DataFrame) -
 
 
 def read_flat_positions(broker_files: DataFrame, households: DataFrame) -> DataFrame:
-    """Typed positions of each owner's newest secondary file, allowed accounts only.
+    """Typed positions of each owner's newest secondary file, allowed accounts only."""
+    return flat_positions(newest_files(broker_files, SECONDARY_POSITIONS), households)
+
+
+def flat_positions(files: DataFrame, households: DataFrame) -> DataFrame:
+    """Typed positions of all the given secondary files, allowed accounts only.
 
     Symbols: empty or ``**`` is CASH; one containing ``pending`` drops the row;
     one containing cash, core, vteb or xx (any case) is CASH. Quantity and
@@ -314,7 +338,7 @@ def read_flat_positions(broker_files: DataFrame, households: DataFrame) -> DataF
     Columns: owner_id, file_id, line_no, account_name, symbol, description,
     quantity, market_value, cost_basis.
     """
-    rows = _kept_account_rows(flat_rows(newest_files(broker_files, SECONDARY_POSITIONS)))
+    rows = _kept_account_rows(flat_rows(files))
     rows = (rows.join(_households_allow(households), on="owner_id", how="left")
             .filter(account_allowed(F.col("account_name"), F.col("secondary_allow"))))
     s = strip_ws("symbol_raw")
@@ -361,13 +385,18 @@ def income_rows(files: DataFrame) -> DataFrame:
 
 
 def read_income(broker_files: DataFrame) -> DataFrame:
-    """Payment rows of each owner's newest expected-income file.
+    """Payment rows of each owner's newest expected-income file."""
+    return income_payments(newest_files(broker_files, PRIMARY_INCOME))
+
+
+def income_payments(files: DataFrame) -> DataFrame:
+    """Payment rows of all the given expected-income files.
 
     Cash interest symbols become CASH; the account loses outer blanks; the
     amount is read with ``parse_income_amount`` (unreadable is 0).
     Columns: owner_id, file_id, line_no, symbol, account_name, amount.
     """
-    rows = income_rows(newest_files(broker_files, PRIMARY_INCOME))
+    rows = income_rows(files)
     symbol = (F.when(F.col("symbol_raw").isin(*INCOME_CASH_SYMBOLS), F.lit(CASH))
               .otherwise(F.col("symbol_raw")))
     return rows.select("owner_id", "file_id", "line_no", symbol.alias("symbol"),
