@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.session import shared_dir
+from ledgerlake.session import saved
 
 
 def exact_median(values: DataFrame, group_cols: Sequence[str], value_col: str,
@@ -35,12 +35,10 @@ def exact_median(values: DataFrame, group_cols: Sequence[str], value_col: str,
     Columns: the group columns, ``n`` (non-null values), ``median`` (double).
     """
     g = list(group_cols)
-    shared_dir(values.sparkSession)
-    # Read three times below: checkpoint it once instead of recomputing the input.
-    counted = (values.filter(F.col(value_col).isNotNull())
-               .groupBy(*g, F.col(value_col).alias("_v"))
-               .agg(F.count(F.lit(1)).alias("_c"))
-               .checkpoint())
+    # Read three times below: save it once instead of recomputing the input.
+    counted = saved(values.filter(F.col(value_col).isNotNull())
+                    .groupBy(*g, F.col(value_col).alias("_v"))
+                    .agg(F.count(F.lit(1)).alias("_c")), "value-counts")
     fractions = [i / splits for i in range(1, splits)]
     bounds = counted.groupBy(*g).agg(
         F.sum("_c").alias("n"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import budget as bd
 from ledgerlake.operators import expenses as ex
-from ledgerlake.session import shared_dir
+from ledgerlake.session import saved
 from ledgerlake.sources import budget_grid, ledger
 from ledgerlake.sources.tables import Tables
 
@@ -27,23 +27,21 @@ class Inputs:
         self.tables = Tables(spark, tables_dir)
 
     def materialize(self) -> "Inputs":
-        """Checkpoint the current-export table and its rows to the shared
-        work folder, for jobs that derive several outputs from them: later
-        stages read the checkpoint instead of rescanning the ledger, and a
-        lost executor does not replay the scan."""
-        shared_dir(self.spark)
-        self.current = self.current.checkpoint()
-        self.transactions = self.transactions.checkpoint()
+        """Save the current-export table and its rows in the shared work
+        folder, for jobs that derive several outputs from them: later stages
+        read the columns they need there instead of rescanning the ledger."""
+        self.current = saved(self.current, "current")
+        self.transactions = saved(self.transactions, "transactions")
         return self
 
     def materialize_alerts(self) -> "Inputs":
-        """Also checkpoint the three small alert tables (unmapped categories,
+        """Also save the three small alert tables (unmapped categories,
         budget misses, abnormal rows), each read twice when alerts are
         numbered and rendered."""
         self.materialize()
-        self.unmapped = self.unmapped.checkpoint()
-        self.unmatched = self.unmatched.checkpoint()
-        self.abnormal = self.abnormal.checkpoint()
+        self.unmapped = saved(self.unmapped, "unmapped")
+        self.unmatched = saved(self.unmatched, "unmatched")
+        self.abnormal = saved(self.abnormal, "abnormal")
         return self
 
     # --- expenses -------------------------------------------------------
@@ -85,7 +83,8 @@ class Inputs:
 
     @cached_property
     def thresholds(self) -> DataFrame:
-        return ex.category_thresholds(self.transactions, self.types)
+        # Small, costly, and read at each step that ranks outliers: saved once.
+        return saved(ex.category_thresholds(self.transactions, self.types), "thresholds")
 
     @cached_property
     def abnormal(self) -> DataFrame:

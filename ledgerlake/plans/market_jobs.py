@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import market as mk
 from ledgerlake.operators import pairwise as pw
-from ledgerlake.session import new_run_dir, shared_dir
+from ledgerlake.session import new_run_dir, saved
 from ledgerlake.sources.tables import Tables
 
 
@@ -106,17 +106,16 @@ def recent_dividends(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_market_stats_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Per-symbol return count, mean, deviation and prior-year dividends;
     writes those, the correlation and covariance pair tables and the
-    dividends under ``out_dir``. Monthly returns are checkpointed once and
+    dividends under ``out_dir``. Monthly returns are saved once and
     shared by every output."""
-    shared_dir(spark)
     inp = MarketInputs(spark, tables_dir)
-    monthly = inp.monthly.checkpoint()
+    monthly = saved(inp.monthly, "monthly-returns")
     stats = (mk.return_moments(monthly)
              .join(inp.dividends.select("symbol", "dividends"), on="symbol", how="inner")
              .select("symbol", "months", "mean_return", "std_return",
                      inp.dividends["dividends"].alias("dividends_prior_year")))
     stats.write.mode("overwrite").parquet(f"{out_dir}/return_stats")
-    pairs = pw.pair_statistics(monthly).checkpoint()
+    pairs = saved(pw.pair_statistics(monthly), "pair-statistics")
     pw.return_correlation(pairs).write.mode("overwrite").parquet(f"{out_dir}/return_correlation")
     pw.return_covariance(pairs).write.mode("overwrite").parquet(f"{out_dir}/return_covariance")
     inp.dividends.write.mode("overwrite").parquet(f"{out_dir}/prior_year_dividends")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import dashboard as db
 from ledgerlake.operators import portfolio as pf
-from ledgerlake.session import new_run_dir, shared_dir
+from ledgerlake.session import new_run_dir, saved
 from ledgerlake.sources import broker, holdings_store
 from ledgerlake.sources.tables import Tables
 
@@ -233,8 +233,7 @@ def portfolio_holdings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_portfolio_dashboard_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Headline totals per household; the allocation summary, the account-type
     breakdown and the chart shares are written under ``out_dir``."""
-    shared_dir(spark)
-    holdings = PortfolioInputs(spark, tables_dir).holdings.checkpoint()
+    holdings = saved(PortfolioInputs(spark, tables_dir).holdings, "holdings")
     summary = db.allocation_summary(holdings)
     summary.write.mode("overwrite").parquet(f"{out_dir}/allocation_summary")
     db.account_allocation_summary(holdings).write.mode("overwrite").parquet(
