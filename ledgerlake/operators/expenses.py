@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import MONEY, from_cents, to_cents
 from ledgerlake.operators.numbering import line_block, nested_row_number
-from ledgerlake.operators.quantiles import exact_median
+from ledgerlake.operators.quantiles import exact_median, median_of_counts
+from ledgerlake.session import saved
 from ledgerlake.sources.lookups import CATEGORY_TYPE, read_lookups
 
 UNMAPPED = "UNMAPPED"
@@ -177,19 +178,17 @@ def category_thresholds(transactions: DataFrame, types: DataFrame,
                         floor: float = FLOOR_THRESHOLD) -> DataFrame:
     """Size limit per Expense or Income category, over all dates.
 
-    The exact median of absolute amounts is computed from a value-count table
-    (one row per distinct absolute amount): partial aggregation collapses a
-    hot category's rows before the shuffle, and the median aggregate then
-    holds distinct values, not rows.
+    Works on a value-count table (one row per distinct absolute amount):
+    partial aggregation collapses a hot category's rows before the shuffle,
+    and the exact median orders only the amounts near the middle.
     """
     counts = (transactions
-              .groupBy("owner_id", "category", F.abs("amount").alias("abs_amount"))
+              .groupBy("owner_id", "category", to_cents(F.abs("amount")).alias("cents"))
               .agg(F.count(F.lit(1)).alias("n")))
-    scoped = counts.join(abnormal_scope(types), on=["owner_id", "category"], how="inner")
-    stats = (scoped.groupBy("owner_id", "category", "txn_type")
-             .agg(F.sum("n").cast("long").alias("txn_count"),
-                  F.percentile(F.col("abs_amount").cast("double"), F.lit(0.5), F.col("n"))
-                  .alias("median_abs")))
+    scoped = saved(counts.join(abnormal_scope(types), on=["owner_id", "category"], how="inner"), "amount-counts")
+    medians = median_of_counts(scoped, ["owner_id", "category"], "cents", "n").withColumn("median_abs", F.col("median") / 100)
+    stats = (scoped.groupBy("owner_id", "category", "txn_type").agg(F.sum("n").cast("long").alias("txn_count"))
+             .join(medians, on=["owner_id", "category"], how="left"))
     return stats.select("owner_id", "category", "txn_type", "txn_count",
                         F.col("median_abs").cast("double").alias("median_abs"),
                         _threshold(F.col("median_abs"), F.col("txn_count"),

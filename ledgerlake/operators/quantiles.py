@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.session import saved
@@ -70,3 +70,33 @@ def exact_median(values: DataFrame, group_cols: Sequence[str], value_col: str,
                    F.max(F.when(covers(k_hi), F.col("_v"))).alias("_v2")))
     return picked.select(*g, F.col("n").cast("long").alias("n"),
                          ((F.col("_v1").cast("double") + F.col("_v2").cast("double")) / 2).alias("median"))
+
+
+def leading_digits(number: Column, digits: int = 3) -> Column:
+    """Whole numbers (0 or more) cut to their leading digits, in the same order as the numbers."""
+    rest = F.pow(F.lit(10), F.greatest(F.length(number.cast("string")) - digits, F.lit(0))).cast("long")
+    return number - number % rest
+
+
+def median_of_counts(counts: DataFrame, group_cols: Sequence[str], value_col: str, count_col: str) -> DataFrame:
+    """Exact median per group of whole numbers (0 or more) given with their counts.
+
+    The numbers are first counted by their leading digits, which gives under a
+    thousand buckets for each power of ten. Only the buckets with the middle
+    ranks are then ordered, so no buffer or window holds a group.
+    Columns: the group columns and ``median`` (double); groups without values
+    are left out.
+    """
+    g = list(group_cols)
+    values = counts.filter(F.col(value_col).isNotNull()).select(
+        *g, F.col(value_col).alias("_v"), F.col(count_col).alias("_c"), leading_digits(F.col(value_col)).alias("_b"))
+    group, so_far = Window.partitionBy(*g), (Window.unboundedPreceding, 0)
+    ranked = values.groupBy(*g, "_b").agg(F.sum("_c").alias("_bc")).select(
+        *g, "_b", "_bc", F.sum("_bc").over(group).alias("_n"), F.sum("_bc").over(group.orderBy("_b").rowsBetween(*so_far)).alias("_upto"))
+    low, high = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+    before = F.col("_upto") - F.col("_bc")
+    middle = ranked.filter((F.col("_upto") >= low) & (before < high)).select(*g, "_b", "_n", before.alias("_before"))
+    at = F.col("_before") + F.sum("_c").over(Window.partitionBy(*g, "_b").orderBy("_v").rowsBetween(*so_far))
+    placed = values.join(middle, [*g, "_b"]).withColumn("_at", at)
+    value_at = lambda rank: F.min(F.when(F.col("_at") >= rank, F.col("_v")))
+    return placed.groupBy(*g).agg(((value_at(low) + value_at(high)) / 2).cast("double").alias("median"))

@@ -6,10 +6,12 @@ from __future__ import annotations
 import os
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.expenses import MONTH_COLS
+from ledgerlake.operators.quantiles import median_of_counts
 from ledgerlake.plans import budget_jobs, expense_jobs, market_jobs, portfolio_jobs
 
 SCALES = ["sf0.001", "odd"]
@@ -74,3 +76,12 @@ def test_pair_tables_are_symmetric(spark, scale):
     diag = corr.filter(F.col("symbol_a") == F.col("symbol_b"))
     assert diag.filter(F.col("correlation").isNotNull() & (F.col("correlation") != 1.0)).count() == 0
     assert corr.filter(F.abs("correlation") > 1.0 + 1e-12).count() == 0
+
+
+def test_median_of_counts_matches_sorting(spark):
+    """One group holds most rows, another repeats two values, one has a single value, one none."""
+    random = np.random.default_rng(3)
+    groups = {1: (10 ** random.uniform(0, 7, 20_001)).astype(int).tolist(), 2: [5] * 7 + [99_999] * 7, 3: [0], 4: [None], 5: [0, 1, 10, 1000]}
+    df = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g int, v long").groupBy("g", "v").count()
+    found = {r.g: r.median for r in median_of_counts(df, ["g"], "v", "count").collect()}
+    assert found == {g: float(np.median(values)) for g, values in groups.items() if g != 4}
