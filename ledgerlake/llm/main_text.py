@@ -4,6 +4,10 @@ Every element of a page gets a density: characters per tag, lowered where much
 of the text is links. The element whose children's densities add up to most is
 the core of the article; its surroundings join it as far as they are at least
 as dense as the sparsest element between it and the body.
+
+Menus, adverts, comments and the like are left out by their tags and names. A
+form or a box with such a name that holds most of a page's text is a wrapper
+of the whole page, though, and counts like any other element.
 """
 
 from __future__ import annotations
@@ -19,14 +23,19 @@ from pyspark.sql import functions as F
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
+#: What may stand in a head; anything else ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 #: Elements that never hold main text.
-NOISE = frozenset("head script style noscript template nav footer aside form button select textarea iframe object svg math "
-                  "canvas audio video dialog menu".split())
+NO_TEXT = frozenset("head title script style noscript template button select textarea iframe object svg math canvas audio video".split())
+#: Elements beside the main text, unless an article stands in them.
+BESIDE = frozenset("nav footer aside dialog menu".split())
 #: Words in class and id, and roles, that mark menus, adverts, notices, comments and the like.
 NOISE_WORDS = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
                         "cookie cookies disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager "
                         "pagination popup promo promotion related replies respond share sharing sidebar signup social sponsor "
                         "sponsored subscribe subscription toolbar widget".split())
+#: Names of reader comments, which can be longer than the article.
+DISCUSSION = frozenset("comment comments comment-body comment-list comments-area disqus_thread replies respond".split())
 NOISE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar".split())
 #: A start tag of these ends an open paragraph.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -35,17 +44,19 @@ ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fiel
 SIBLINGS = {**dict.fromkeys(["li"], (("li",), ("ul", "ol", "menu"))), **dict.fromkeys(["dt", "dd"], (("dt", "dd"), ("dl",))),
             **dict.fromkeys(["td", "th"], (("td", "th"), ("tr", "table"))), "tr": (("tr",), ("table",)), "option": (("option",), ("select",))}
 _WORDS = re.compile(r"[a-z]+")
+#: Kinds of noise: a wrapper if it holds most of the text; a wrapper if it holds the article; never a wrapper.
+BOX, PART, NEVER = 1, 2, 3
 
 
 class Node:
     """An element; its parts are elements, texts, and None where a line ends."""
 
-    __slots__ = ("tag", "parent", "parts", "noise", "chars", "tags", "link_chars", "link_tags", "density", "sum")
+    __slots__ = ("tag", "parent", "parts", "noise", "chars", "tags", "link_chars", "link_tags", "plain", "density", "sum")
 
-    def __init__(self, tag: str, parent: Node | None, noise: bool):
+    def __init__(self, tag: str, parent: Node | None, noise: int):
         self.tag, self.parent, self.noise = tag, parent, noise
         self.parts: list[Node | str | None] = []
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
+        self.chars = self.tags = self.link_chars = self.link_tags = self.plain = 0
         self.density = self.sum = 0.0
 
 
@@ -54,7 +65,7 @@ class PageTree(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.root = self.node = Node("html", None, False)
+        self.root = self.node = Node("html", None, 0)
         self.nodes = [self.root]
         self.feed(html)
         self.close()
@@ -70,6 +81,8 @@ class PageTree(HTMLParser):
             node = node.parent
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.node.tag == "head" and tag not in IN_HEAD and tag != "html":
+            self._close(("head",))
         if tag in ("html", "body"):
             return
         if tag in VOID:
@@ -82,7 +95,7 @@ class PageTree(HTMLParser):
             self._close(*SIBLINGS[tag])
         elif tag == "a":
             self._close(("a",), past_blocks=False)
-        self.node.parts.append(node := Node(tag, self.node, self._is_noise(tag, attrs)))
+        self.node.parts.append(node := Node(tag, self.node, self._noise(tag, attrs)))
         self.nodes.append(node)
         self.node = node
 
@@ -93,19 +106,25 @@ class PageTree(HTMLParser):
         self._close((tag,), past_blocks=tag not in INLINE)
 
     def handle_data(self, data: str) -> None:
+        if self.node.tag == "head" and not data.isspace():
+            self._close(("head",))
         self.node.parts.append(data)
 
-    def _is_noise(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in ("article", "main"):
-            return False
-        if tag in NOISE or tag == "header" and not self._inside_article():
-            return True
+    def _noise(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+        if tag in NO_TEXT:
+            return NEVER
+        noise = PART if tag in BESIDE or tag == "header" and not self._inside_article() else BOX if tag == "form" else 0
         for name, value in attrs:
             value = (value or "").lower()
-            if name in ("class", "id") and NOISE_WORDS.intersection(_WORDS.findall(value)) or name == "role" and value in NOISE_ROLES \
-                    or name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and "display:none" in value.replace(" ", ""):
-                return True
-        return False
+            if name in ("class", "id"):
+                if DISCUSSION.intersection(value.split()):
+                    return NEVER
+                if tag not in ("article", "main") and NOISE_WORDS.intersection(_WORDS.findall(value)):
+                    noise = noise or BOX
+            elif tag not in ("article", "main") and (name == "role" and value in NOISE_ROLES or name == "hidden" or name == "aria-hidden" and value == "true"
+                                                     or name == "style" and "display:none" in value.replace(" ", "")):
+                noise = PART
+        return noise
 
     def _inside_article(self) -> bool:
         node = self.node
@@ -114,14 +133,33 @@ class PageTree(HTMLParser):
         return node is not None
 
 
+def unmark_wrappers(nodes: list[Node]) -> None:
+    """Clear the noise marks of elements around the main text, and pass the others on to all that they hold."""
+    for node in reversed(nodes):
+        node.plain = 0 if node.tag == "a" or node.tag in NO_TEXT else node.plain + sum(len(x.strip()) for x in node.parts if type(x) is str)
+        if node.parent is not None:
+            node.parent.plain += node.plain
+    cut: set[int] = set()
+    articles = []
+    for node in nodes:
+        if node.noise == NEVER or id(node.parent) in cut:
+            cut.add(id(node))
+        elif node.tag in ("article", "main"):
+            articles.append(node)
+        if node.noise == BOX and 2 * node.plain > nodes[0].plain:
+            node.noise = 0
+    up = max(articles, key=lambda n: n.plain, default=None)
+    while up is not None:
+        up.noise = 0
+        up = up.parent
+    for node in nodes:
+        if node.parent is not None and node.parent.noise:
+            node.noise = node.parent.noise
+
+
 def measure(nodes: list[Node]) -> None:
     """Fill in counts, densities and the sums of children's densities; parents stand before their children."""
-    for node in nodes:  # a form or box around the article itself is no noise
-        if node.tag in ("article", "main"):
-            up = node.parent
-            while up is not None:
-                up.noise = False
-                up = up.parent
+    unmark_wrappers(nodes)
     for node in reversed(nodes):
         if node.noise:
             continue

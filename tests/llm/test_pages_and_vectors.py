@@ -15,6 +15,7 @@ also <a href=x>rather long</a> and nearly without links.</div><div class="commen
 
 def test_main_text(spark):
     text = "Title & more\nFirst long paragraph of the story with many words.\nSecond one, also rather long and nearly without links."
+    assert extract_main_text(PAGE) == text
     assert extract_main_text(PAGE.replace("<form>", "").replace("</form>", "")) == text
     assert extract_main_text(f"<nav>a</nav><article><h1>T</h1><p><b>x<br><p>y</article><footer>z") == "T\nx\ny"
     assert extract_main_text("<div>" * 5000 + "deep text" + "</div>" * 5000) == "deep text"
@@ -22,6 +23,13 @@ def test_main_text(spark):
     assert [r.text for r in rows] == ["", "", "", "plain"]
 
 
+def test_wrappers_and_open_heads_keep_the_text():
+    text = "A sentence of the article that is long enough."
+    assert extract_main_text(f"<head><title>T</title><body><p>{text}</p>") == text
+    page = f"<div class='layout with-sidebar'><div><p>{text}</p><p>{text}</p></div><div class=sidebar>Side</div></div><footer>End</footer>"
+    assert extract_main_text(page) == f"{text}\n{text}"
+
+
 def test_neighbours(spark, medium_dir):
     vectors = spark.read.parquet(f"{medium_dir}/embeddings.parquet").select("vec_id", "embedding")
     odd = spark.createDataFrame([(10_000, None), (10_100, [0.0] * 64), (10_200, [float("nan")] * 64), (10_300, [1.0, None]), (10_400, [1.0])], "vec_id long, embedding array<float>")
