@@ -184,16 +184,19 @@ def measure(nodes: list[Node]) -> None:
 
 
 def main_nodes(nodes: list[Node]) -> set[int]:
-    """Identities of the elements whose whole content is main text."""
+    """Identities of the elements whose whole content is main text.
+
+    The core grows to the article that it stands in, so that short headings and lists there stay.
+    """
     core = max((n for n in nodes if not n.noise and n.tag not in INLINE), key=lambda n: n.sum)
     path = [core]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
-    for node in reversed(path):
-        if node.tag in ("article", "main"):
-            return {id(node)}
+    article = next((i for i, n in enumerate(path) if n.tag == "article"), 0)
+    core, path = path[article], path[article:]
     threshold = min(n.density for n in path)
-    return {id(core)} | {id(x) for n in path[1:] for x in n.parts if type(x) is Node and x.density >= threshold and x.density > 0 and x not in path}
+    needed = lambda n: threshold / 2 if n.tag == "article" else threshold  # short articles have lower densities than the page
+    return {id(core)} | {id(x) for n in path[1:] for x in n.parts if type(x) is Node and x.density >= needed(x) and x.density > 0 and x not in path}
 
 
 def extract_main_text(html: str | None) -> str:

@@ -30,6 +30,15 @@ def test_wrappers_and_open_heads_keep_the_text():
     assert extract_main_text(page) == f"{text}\n{text}"
 
 
+def test_article_elements_are_only_a_hint():
+    text = "A sentence of the article that is long enough."
+    post = f"<article><h1>Post</h1><p>{text}</p><p>{text}</p></article>"
+    comments = f"<section id=comments><article class=comment-body><p>{text * 9}</p></article></section>"
+    teaser = "<article><a href=x>Read this next, a rather long title</a></article>"
+    assert extract_main_text(f"<main>{post}{comments}{teaser}</main>") == f"Post\n{text}\n{text}"
+    assert extract_main_text(f"{post}<article><h2>More</h2><p>{text * 2}</p></article><footer>End</footer>") == f"Post\n{text}\n{text}\nMore\n{text * 2}"
+
+
 def test_neighbours(spark, medium_dir):
     vectors = spark.read.parquet(f"{medium_dir}/embeddings.parquet").select("vec_id", "embedding")
     odd = spark.createDataFrame([(10_000, None), (10_100, [0.0] * 64), (10_200, [float("nan")] * 64), (10_300, [1.0, None]), (10_400, [1.0])], "vec_id long, embedding array<float>")
