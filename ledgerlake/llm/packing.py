@@ -2,10 +2,12 @@
 
 Documents wait in one queue per source. The queues are cut into lanes of equal
 token counts, each holding the same share of every queue, so that any task can
-pack a lane by itself and still see the whole corpus's mixture. Within a lane,
-deficit round-robin fills each sequence: every source earns credit in
-proportion to its target share, spends it on tokens, and carries what is left
-over to the next sequence.
+pack a lane by itself and still see the whole corpus's mixture. Documents that
+cross a border between lanes are cut there. Within a lane, deficit round-robin
+fills each sequence: every source earns credit in proportion to its target
+share, spends it on tokens, and carries what is left over to the next sequence.
+A source too small to send tokens in every lane starts its lanes with the
+credit that it has earned in those before.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.latin import LETTERS, SPACES, is_plain
@@ -98,11 +100,15 @@ def tokenize(docs: DataFrame, definition: str) -> DataFrame:
     return rows.mapInPandas(run, "doc_id long, source string, part long, at long, n long, ids binary")
 
 
-def assign_lanes(tokens: DataFrame) -> DataFrame:
-    """Add ``lane``, ``place`` (in the source's queue, as a share of it) and the source's ``share`` of all tokens.
+def assign_lanes(tokens: DataFrame, width: int) -> DataFrame:
+    """Cut the documents where lanes meet; ``width`` is the number of bytes of an id.
 
-    Each queue starts at another lane, so that sources of a few documents do
-    not all meet in the first one.
+    A queue is dealt in ``cuts`` stretches of equal length (the first ones are
+    longer by one token): one for each lane or, in small sources, one for every
+    QUANTUM tokens. Those are spread evenly, each source from another lane on.
+    Returns ``doc_id``, ``source``, ``doc_tokens``, ``start`` (in the document),
+    ``ids`` from there on, ``place`` in the source's queue, the source's
+    ``share`` of all tokens, its ``credit`` at the start of the lane, and ``lane``.
     """
     of_source = Window.partitionBy("source")
     parts = (tokens.groupBy("source", "part").agg(F.sum("n").alias("part_tokens"))
@@ -111,17 +117,34 @@ def assign_lanes(tokens: DataFrame) -> DataFrame:
     parts = saved(parts, "source-parts")
     total = parts.agg(F.sum("part_tokens")).first()[0] or 0
     lanes = max(1, round(total / LANE_TOKENS))
+    parts = (parts.withColumn("cuts", F.least(F.lit(lanes).cast("long"), F.ceil(F.col("source_tokens") / QUANTUM)))
+             .withColumns({"short": F.expr("source_tokens div cuts"), "longer": F.expr("source_tokens % cuts")}))
+    border = lambda k: k * F.col("short") + F.least(k, F.col("longer"))
+    stretch = lambda at: F.when(at < border(F.col("longer")), F.floor(at / (F.col("short") + 1))).otherwise(
+        F.col("longer") + F.floor((at - border(F.col("longer"))) / F.col("short")))
+    placed = tokens.join(parts.drop("part_tokens"), ["source", "part"]).withColumn("first", F.col("before") + F.col("at"))
+
+    def piece(k: Column) -> Column:
+        start = F.greatest(border(k) - F.col("first"), F.lit(0))
+        end = F.least(border(k + 1) - F.col("first"), F.col("n"))
+        ids = F.substring("ids", (start * width + 1).cast("int"), ((end - start) * width).cast("int"))
+        return F.struct(k.alias("stretch"), start.alias("start"), ids.alias("ids"))
+
+    touched = F.sequence(stretch(F.col("first")), stretch(F.col("first") + F.col("n") - 1))
+    pieces = placed.select("doc_id", "source", F.col("n").alias("doc_tokens"), "first", "source_tokens", "cuts", "short",
+                           F.explode(F.transform(touched, piece)).alias("piece")).select("*", "piece.*")
     turn = F.pmod(F.xxhash64("source"), F.lit(2**20)) / 2**20
-    place = (F.col("before") + F.col("at")) / F.col("source_tokens")
-    return tokens.join(parts.drop("part_tokens"), ["source", "part"]).select(
-        "doc_id", "source", "n", "ids", place.alias("place"), (F.col("source_tokens") / F.lit(max(total, 1))).alias("share"),
-        F.least(F.floor((place + turn) % 1 * lanes), F.lit(lanes - 1)).alias("lane"))
+    due = F.when(F.col("cuts") == lanes, F.col("stretch")).otherwise((F.col("stretch") / F.col("cuts") + turn) % 1 * lanes)
+    lane = F.least(F.floor(due), F.lit(lanes - 1))
+    credit = F.when(F.col("cuts") == lanes, 0.0).otherwise(F.col("short") + 1 - (due - lane) * F.col("source_tokens") / lanes)
+    return pieces.select("doc_id", "source", "doc_tokens", "start", "ids", (F.col("first") + F.col("start")).alias("place"),
+                         (F.col("source_tokens") / F.lit(max(total, 1))).alias("share"), credit.alias("credit"), lane.alias("lane"))
 
 
-def pack_lane(documents: list[tuple[int, str, np.ndarray]], shares: dict[str, float]) -> Iterator[tuple]:
+def pack_lane(documents: list[tuple[int, str, np.ndarray]], shares: dict[str, float], earned: dict[str, float]) -> Iterator[tuple]:
     """Cut documents (id, source, ids) into pieces: (document's index, start, length, sequence, offset).
 
-    Every sequence is full. What is left at the end goes into sequences whose
+    earned: the sources' credit at the start. Every sequence is full. What is left at the end goes into sequences whose
     sizes are powers of two, which need no padding.
     """
     queues: dict[str, deque] = {}
@@ -129,7 +152,7 @@ def pack_lane(documents: list[tuple[int, str, np.ndarray]], shares: dict[str, fl
     for k, (_, source, ids) in enumerate(documents):
         queues.setdefault(source, deque()).append([k, 0, len(ids)])
         left[source] = left.get(source, 0) + len(ids)
-    credit = dict.fromkeys(queues, 0.0)
+    credit = {s: earned[s] for s in queues}
     remaining, sequence = sum(left.values()), 0
     while remaining:
         size = SEQUENCE if remaining >= SEQUENCE else 1 << (remaining.bit_length() - 1)
@@ -175,21 +198,22 @@ def pack_sequences(docs: DataFrame, definition: str, mixture: dict[str, float] |
     """
     limit_batches(docs.sparkSession)
     tokens = saved(tokenize(docs, definition), "tokens")
-    kind = shared_bpe(definition).kind.str
+    kind = shared_bpe(definition).kind
 
     def pack(key: tuple, lane: pd.DataFrame) -> pd.DataFrame:
-        lane = lane.sort_values(["source", "place", "doc_id"], kind="stable")
+        lane = lane.sort_values(["source", "place"])
         ids = [np.frombuffer(x, dtype=kind).astype("<u4") for x in lane["ids"]]
         doc_ids, sources = lane["doc_id"].to_numpy(), lane["source"].to_numpy()
         shares = dict(zip(sources, lane["share"]))
         if mixture is not None:
             shares = {s: mixture.get(s, 0) + 1e-9 for s in shares}
-        pieces = list(pack_lane(list(zip(doc_ids, sources, ids)), shares))
+        earned = lane.groupby("source")["credit"].max().to_dict()
+        pieces = list(pack_lane(list(zip(doc_ids, sources, ids)), shares, earned))
         k, start, length, sequence, offset = (np.array(x, dtype=np.int64) for x in (zip(*pieces) if pieces else [[]] * 5))
         return pd.DataFrame({
-            "doc_id": doc_ids[k], "start": start, "length": length,
+            "doc_id": doc_ids[k], "start": lane["start"].to_numpy()[k] + start, "length": length,
             "ids_crc32": [zlib.crc32(ids[i][s:s + n]) for i, s, n, _, _ in pieces],
-            "doc_tokens": np.array([len(x) for x in ids], dtype=np.int64)[k],
+            "doc_tokens": lane["doc_tokens"].to_numpy()[k],
             "sequence_id": (int(key[0]) << 32) + sequence, "offset": offset, "source": sources[k]})
 
-    return assign_lanes(tokens).groupBy("lane").applyInPandas(pack, PIECES)
+    return assign_lanes(tokens, kind.itemsize).groupBy("lane").applyInPandas(pack, PIECES)

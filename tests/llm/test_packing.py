@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
+from ledgerlake.llm import packing
 from ledgerlake.llm.corpus_queries import tokenizer_file
 from ledgerlake.llm.packing import SEQUENCE, pack_sequences
 
@@ -34,5 +35,18 @@ def test_pieces(spark):
     assert abs(big - shares["big"]).quantile(0.9) < 0.1
 
 
+def test_long_documents_are_cut_where_lanes_meet(spark, monkeypatch):
+    monkeypatch.setattr(packing, "LANE_TOKENS", 8 * SEQUENCE)
+    rows = [(i, "many", "word " * 500, "") for i in range(200)] + [(1000, "one", "other " * 50_000, ""), (1001, "few", "third " * 300, "")]
+    pieces = pack_sequences(spark.createDataFrame(rows, SCHEMA), tokenizer_file("byte_bpe_50k.json")).toPandas()
+    for _, own in pieces.sort_values("start").groupby("doc_id"):
+        assert list(own.start) == [0, *own.length.cumsum()[:-1]] and own.length.sum() == own.doc_tokens.iloc[0]
+    assert (pieces.sequence_id // 2**32).nunique() > 10
+    share = pieces[pieces.source == "one"].length.sum() / pieces.length.sum()
+    sizes = pieces.groupby("sequence_id").length.sum()
+    ones = pieces[pieces.source == "one"].groupby("sequence_id").length.sum().reindex(sizes.index, fill_value=0)
+    assert (abs(ones / sizes - share)[sizes == SEQUENCE] < 0.15).all()
+
+
 def test_empty_table(spark):
     assert pack_sequences(spark.createDataFrame([], SCHEMA), tokenizer_file("byte_bpe_50k.json")).count() == 0
