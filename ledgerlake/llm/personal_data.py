@@ -53,6 +53,23 @@ def _is_iban(match: Column) -> Column:
     return F.length(plain).between(15, 34) & (rest == 1)
 
 
+#: Countries by the length of their IBANs.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FO FK GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def _iban_pattern() -> str:
+    """A known country's numbers end at their length, so that a capital word or number after them does no harm.
+
+    Those of other countries end at the latest before what looks like the start of a further one.
+    """
+    known = "|".join(f"(?:{'|'.join(c.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, c in IBAN_COUNTRIES.items())
+    listed = "|".join(" ".join(IBAN_COUNTRIES.values()).split())
+    return rf"\b(?:{known}|(?!{listed})[A-Z]{{2}}[0-9]{{2}}(?:(?: (?![A-Z]{{2}}[0-9]{{2}}))?[A-Z0-9]){{11,30}})\b"
+
+
 @dataclass(frozen=True)
 class Kind:
     """score: without context; near: words that add CONTEXT_BONUS when they stand near the span."""
@@ -74,7 +91,7 @@ BASE_KINDS = (
 )
 #: Further kinds, reported from MIN_SCORE on.
 MORE_KINDS = (
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b", _is_iban, 0.7, "iban|account|bank"),
+    Kind("iban", _iban_pattern(), _is_iban, 0.7, "iban|account|bank"),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", _always, 0.3, "ssn|social|security"),
     Kind("secret", r"(?<![A-Za-z0-9])[A-Fa-f0-9]{32,128}(?![A-Za-z0-9])", _always, 0.3, "token|secret|key|password"),
 )

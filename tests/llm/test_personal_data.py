@@ -62,6 +62,13 @@ def test_checksums_and_context(spark):
     assert kinds == {0: ["iban"], 1: ["ssn"], 2: [], 3: ["secret"], 4: []}
 
 
+def test_account_numbers_end_before_capital_words(spark):
+    number = "DE89 3704 0044 0532 0130 00"
+    texts = [f"{number} BIC COBADEFFXXX", f"{number} 2024 GB82 WEST 1234 5698 7654 32 OK", f"ORDER AB12 {number}", "GB82WEST12345698765432 A"]
+    ibans = {i: [s.match for s in spans if s.kind == "iban"] for i, spans in found(spark, texts).items()}
+    assert ibans == {0: [number], 1: [number, "GB82 WEST 1234 5698 7654 32"], 2: [number], 3: ["GB82WEST12345698765432"]}
+
+
 def test_masking(spark):
     df = spark.createDataFrame([("é a@b.example x 1.2.3.4", 1), (None, 2), ("clean", 3), ("+1234567812345670 end", 4)], "text string, found int")
     rows = {r.found: r.text for r in mask_personal_data(df).collect()}
