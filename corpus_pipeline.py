@@ -17,8 +17,10 @@ from ledgerlake.llm.storage import saved, table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no language, such as those without letters, and fill in missing languages."""
+    """Drop documents without letters, and fill in missing languages as far as any document names its own."""
     model = language.fit_language_model(docs)
+    if not model.languages:
+        return language.with_letters(docs)
     known = language.identify_language(docs, model).filter(F.col("lang_pred") != language.UNKNOWN)
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 

@@ -114,6 +114,17 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     return LanguageModel.fit(x, sample["lang"].to_numpy(dtype=str)) if len(x) else LanguageModel([], {}, {})
 
 
+def with_letters(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` without the texts that are null or hold no letter, which are in no language."""
+
+    @F.pandas_udf("boolean")
+    def has_letter(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: bool(t and _LETTER.search(t)))
+
+    limit_batches(docs.sparkSession)
+    return docs.filter(has_letter(F.col(text_col)))
+
+
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` for each whole text; existing columns of these names are replaced."""
 
