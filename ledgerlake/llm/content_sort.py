@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.storage import saved, shuffle_partitions
+from ledgerlake.llm.storage import numbered, saved, shuffle_partitions
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -46,21 +46,22 @@ def _crowded_keys(rows: DataFrame, total: int) -> DataFrame:
             .select("rough", F.ceil(F.col("n") / share).alias("runs")))
 
 
-def find_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", also: tuple[str, ...] = ()) -> DataFrame:
     """Group documents whose texts are identical apart from the case of A-Z.
 
     Returns one row per input row: ``doc_id``, ``keep_id`` (the largest id of
     the group), ``group_size``, ``kept`` and ``text_sha256`` of the normalised
     text. Null text counts as empty. Rows that repeat an id and its text are
     members like any other; only one of them is kept. A null id never wins
-    over another id. An empty table gives an empty result.
+    over another id. An empty table gives an empty result. The columns named in
+    ``also`` are carried along.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).withColumn(
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *also).withColumn(
         "rough", _rough_key(F.col("text")))
     crowded = _crowded_keys(rows, docs.count())
     runs = F.coalesce(F.col("runs"), F.lit(1))
     texts = (rows.join(F.broadcast(crowded), "rough", "left")
-             .select("doc_id", lower_ascii(F.col("text")).alias("content"), (runs > 1).alias("split"),
+             .select("doc_id", *also, lower_ascii(F.col("text")).alias("content"), (runs > 1).alias("split"),
                      F.when(runs > 1, F.pmod(F.xxhash64("doc_id"), runs)).otherwise(F.lit(0)).alias("run"))
              .withColumn("text_sha256", F.sha2("content", 256))
              .withColumn("head", F.concat(F.substring("content", 1, 32), F.col("text_sha256"))))
@@ -68,7 +69,7 @@ def find_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     equal = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     compared = saved(
         texts.repartitionByRange("head", "run")
-        .select("doc_id", "split", "text_sha256",
+        .select("doc_id", *also, "split", "text_sha256",
                 F.max("doc_id").over(equal).alias("run_keep"), F.count("*").over(equal).alias("run_size"),
                 F.row_number().over(newest_first).alias("place")),
         "content-sort")
@@ -78,11 +79,11 @@ def find_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     merged = compared.filter("split").join(heads, "text_sha256")
     return whole.unionByName(merged).select(
         "doc_id", "keep_id", "group_size",
-        ((F.col("place") == 1) & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"), "text_sha256")
+        ((F.col("place") == 1) & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"), "text_sha256", *also)
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text another row with a larger id repeats; all columns stay."""
-    copies = find_exact_copies(docs, id_col, text_col).filter(
-        ~F.col("doc_id").eqNullSafe(F.col("keep_id"))).select(F.col("doc_id").alias("__copy_id"))
-    return docs.join(copies, F.col(id_col).eqNullSafe(F.col("__copy_id")), "left_anti")
+    """One row of ``docs`` for each text, that with the largest id; all columns stay. Ids may be null or repeat."""
+    rows = numbered(docs)
+    copies = find_exact_copies(rows, id_col, text_col, ("__row",)).filter(~F.col("kept")).select("__row")
+    return rows.join(copies, "__row", "left_anti").select(*docs.columns)

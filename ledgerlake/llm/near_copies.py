@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import connected_components
-from ledgerlake.llm.storage import in_parts, limit_batches, saved
+from ledgerlake.llm.storage import in_parts, limit_batches, numbered, saved
 
 SHINGLE_WORDS = 5
 #: Smallest shared part of the united shingles, in percent.
@@ -187,6 +187,10 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with only the smallest id of each group of near copies; all columns stay."""
-    dropped = find_near_copies(docs, id_col, text_col).filter("doc_id <> component_id").select(F.col("doc_id").alias("__copy_id"))
-    return docs.join(dropped, F.col(id_col) == F.col("__copy_id"), "left_anti")
+    """``docs`` with only the smallest id of each group of near copies; all columns stay. Ids may be null or repeat."""
+    rows = numbered(docs)
+    groups = find_near_copies(rows, "__row", text_col).select(F.col("doc_id").alias("__row"), "component_id")
+    smallest = F.min(F.struct(F.col("__id").isNull(), "__id", "__row"))
+    kept = (groups.join(rows.select("__row", F.col(id_col).alias("__id")), "__row").groupBy("component_id")
+            .agg(smallest.alias("first")).select("first.__row"))
+    return rows.join(kept, "__row", "left_semi").select(*docs.columns)

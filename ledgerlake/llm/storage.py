@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.session import new_run_dir
 
@@ -23,6 +24,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """A saved copy of ``df`` with a number of its own for each row in ``__row``, as ids can be null or repeat."""
+    return saved(df.withColumn("__row", F.monotonically_increasing_id()), "numbered-rows")
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One input table of a table folder."""
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")

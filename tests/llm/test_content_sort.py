@@ -30,6 +30,12 @@ def test_repeated_rows_keep_one_and_long_texts_are_compared_in_full(spark):
     assert sorted(r.kept for r in found) == [False, True]
 
 
+def test_dropping_goes_by_row_where_ids_are_null_or_repeat(spark):
+    rows = [(None, "own", "a"), (None, "shared", "b"), (5, "Shared", "c"), (7, "x", "d"), (7, "y", "e"), (8, "X", "f"), (9, "twice", "g"), (9, "twice", "g")]
+    kept = drop_exact_copies(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(r.keep_id for r in kept) == ["a", "c", "e", "f", "g"]
+
+
 def test_empty_table_and_dropping(spark):
     assert groups(spark, []) == set()
     docs = spark.createDataFrame([(1, "a", "p"), (2, "A", "q"), (3, "b", "r")], SCHEMA)

@@ -52,3 +52,9 @@ def test_empty_table_and_dropping(spark):
     assert find_near_copies(spark.createDataFrame([], SCHEMA)).count() == 0
     docs = spark.createDataFrame([(4, "a b c", "p"), (2, "A B c", "q"), (3, None, "r"), (1, None, "s")], SCHEMA)
     assert sorted(map(tuple, drop_near_copies(docs).collect())) == [(1, None, "s"), (2, "A B c", "q"), (3, None, "r")]
+
+
+def test_dropping_goes_by_row_where_ids_are_null_or_repeat(spark):
+    rows = [(None, "one two", "a"), (None, "three", "b"), (5, "One  two", "c"), (7, "x", "d"), (7, "y", "e"), (6, "X", "f"), (9, "twice", "g"), (9, "twice", "g")]
+    kept = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string, name string")).collect()
+    assert sorted(r.name for r in kept) == ["b", "c", "e", "f", "g"]
