@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import content_sort, language, main_text, near_copies, neighbours, packing, personal_data, toxicity, warc, word_bpe
+from ledgerlake.llm import content_sort, language, main_text, near_copies, neighbours, packing, personal_data, quality_rules, toxicity, warc, word_bpe
 from ledgerlake.llm.storage import saved, table
 from ledgerlake.session import new_run_dir
 
@@ -89,3 +89,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_copies.find_near_copies(table(spark, tables_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The counts behind the quality rules for every document, and whether it stays."""
+    judged = quality_rules.judge_quality(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    base = F.array(F.lit("too_short"), F.lit("repeated_passages"))
+    return judged.select("doc_id", *counts, F.arrays_overlap("failed_rules", base).alias("base_failed"), "kept", "failed_rules")
