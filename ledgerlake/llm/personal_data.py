@@ -18,6 +18,8 @@ SPAN = "struct<kind:string,start:bigint,end:bigint,match:string,score:double>"
 #: How many characters before and after a span count as near.
 CONTEXT = 40
 CONTEXT_BONUS = 0.4
+#: Elements of an array that are appended one by one.
+PIECE = 256
 MIN_SCORE = 0.5
 
 
@@ -67,7 +69,7 @@ def _iban_pattern() -> str:
     """
     known = "|".join(f"(?:{'|'.join(c.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, c in IBAN_COUNTRIES.items())
     listed = "|".join(" ".join(IBAN_COUNTRIES.values()).split())
-    return rf"\b(?:{known}|(?!{listed})[A-Z]{{2}}[0-9]{{2}}(?:(?: (?![A-Z]{{2}}[0-9]{{2}}))?[A-Z0-9]){{11,30}})\b"
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{known}|(?!{listed})[A-Z]{{2}}[0-9]{{2}}(?:(?: (?![A-Z]{{2}}[0-9]{{2}}))?[A-Z0-9]){{11,30}})\b"
 
 
 @dataclass(frozen=True)
@@ -97,29 +99,53 @@ MORE_KINDS = (
 )
 
 
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then`` of a value that is computed once, however often ``then`` uses it."""
+    return F.element_at(F.transform(F.array(value), then), 1)
+
+
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The numbers (from 0 on) combined up to each one.
+
+    Appending to an array copies it, so the array is built in pieces.
+    """
+    none = F.array().cast("array<bigint>")
+
+    def step(state: Column, x: Column) -> Column:
+        return _once(combine(state["at"], x), lambda at: F.struct(at.alias("at"), F.concat(state["all"], F.array(at)).alias("all")))
+
+    def piece(state: Column, part: Column) -> Column:
+        done = F.aggregate(part, F.struct(state["at"].alias("at"), none.alias("all")), step)
+        return _once(done, lambda d: F.struct(d["at"].alias("at"), F.concat(state["all"], F.array(d["all"])).alias("all")))
+
+    def pieces(x: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(x) - 1) / PIECE).cast("int")), lambda k: F.slice(x, k * PIECE + 1, F.lit(PIECE)))
+
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<array<bigint>>").alias("all"))
+    return F.flatten(F.aggregate(_once(numbers, pieces), start, piece, lambda s: s["all"]))
+
+
 def _spans(text: Column, kind: Kind) -> Column:
     """The confirmed spans of one kind: positions in characters, the end exclusive.
 
     ``split`` gives what lies between the matches, so that the lengths of gaps
     and matches add up to the positions.
     """
-    matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    gaps = F.split(text, kind.pattern, -1)
-    n = F.size(matches)
-    steps = F.arrays_zip(F.slice(gaps, F.lit(1), n).alias("before"), matches.alias("match"), F.slice(gaps, F.lit(2), n).alias("after"))
-
-    def step(state: Column, x: Column) -> Column:
-        start = state["at"] + F.char_length(x["before"])
-        end = start + F.char_length(x["match"])
+    def located(matches: Column, gaps: Column) -> Column:
+        n = F.size(matches)
+        lengths = F.zip_with(F.slice(gaps, F.lit(1), n), matches, lambda gap, match: (F.char_length(gap) + F.char_length(match)).cast("bigint"))
+        found = F.arrays_zip(F.slice(gaps, F.lit(1), n).alias("before"), matches.alias("match"), F.slice(gaps, F.lit(2), n).alias("after"),
+                             _running(lengths, lambda at, length: at + length).alias("end"))
+        return F.transform(F.filter(found, lambda x: kind.confirm(x["match"])), span)
+
+    def span(x: Column) -> Column:
         near = F.lower(F.concat_ws(" ", F.right(x["before"], F.lit(CONTEXT)), F.left(x["after"], F.lit(CONTEXT)))).rlike(rf"\b(?:{kind.near})")
-        span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), x["match"].alias("match"),
+        return F.struct(F.lit(kind.name).alias("kind"), (x["end"] - F.char_length(x["match"])).alias("start"), x["end"].alias("end"), x["match"].alias("match"),
                         (F.lit(kind.score) + F.when(near, CONTEXT_BONUS).otherwise(0.0)).alias("score"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span.cast(SPAN))).alias("spans"))
 
-    none = F.array().cast(f"array<{SPAN}>")
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans"))
-    found = F.aggregate(steps, start, lambda s, x: step(s, x).cast(f"struct<at:bigint,spans:array<{SPAN}>>"), lambda s: s["spans"])
-    return F.when(n > 0, F.filter(found, lambda s: kind.confirm(s["match"]))).otherwise(none)
+    return _once(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), lambda matches: F.when(
+        F.exists(matches, kind.confirm), _once(F.split(text, kind.pattern, -1), lambda gaps: located(matches, gaps))).otherwise(
+            F.array().cast(f"array<{SPAN}>")))
 
 
 def personal_data(text: Column) -> Column:
@@ -140,16 +166,16 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     that they cover goes. A null text stays null; all columns stay.
     """
     text = F.col(text_col)
-    spans = F.array_sort(F.transform("__found", lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    state = "struct<at:bigint,parts:array<string>>"
 
-    def step(s: Column, x: Column) -> Column:
-        before = F.substr(text, (s["at"] + 1).cast("int"), (x["start"] - s["at"]).cast("int"))
-        fresh = F.struct(x["end"].alias("at"), F.concat(s["parts"], F.array(before, F.concat(F.lit("<"), F.upper(x["kind"]), F.lit(">")))).alias("parts"))
-        longer = F.struct(F.greatest(s["at"], x["end"]).alias("at"), s["parts"].alias("parts"))
-        return F.when(x["start"] >= s["at"], fresh.cast(state)).otherwise(longer.cast(state))
+    def masked(spans: Column) -> Column:
+        return _once(_running(F.transform(spans, lambda x: x["end"]), F.greatest), lambda covered: F.concat(
+            F.array_join(F.transform(spans, lambda x, i: hidden(x, F.coalesce(F.get(covered, i - 1), F.lit(0)))), ""),
+            F.substr(text, (F.element_at(covered, -1) + 1).cast("int"))))
+
+    def hidden(x: Column, at: Column) -> Column:
+        before = F.substr(text, (at + 1).cast("int"), (x["start"] - at).cast("int"))
+        return F.when(x["start"] >= at, F.concat(before, F.lit("<"), F.upper(x["kind"]), F.lit(">"))).otherwise("")
 
-    start = F.struct(F.lit(0).alias("at"), F.array().alias("parts")).cast(state)
-    masked = F.aggregate(spans, start, step, lambda s: F.concat(F.array_join(s["parts"], ""), F.substr(text, (s["at"] + 1).cast("int"))))
+    spans = F.array_sort(F.transform("__found", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     found = docs.withColumn("__found", personal_data(text))
-    return found.withColumn(text_col, F.when(F.size("__found") > 0, masked).otherwise(text)).drop("__found")
+    return found.withColumn(text_col, F.when(F.size("__found") > 0, _once(spans, masked)).otherwise(text)).drop("__found")

@@ -33,6 +33,7 @@ TEXTS = [
     "", None, "mail a.b@c.example.com_d@e.example or x@y, é\U0001F600 me@h.example.org.", "1.2.3.4.5.6.7.8 300.1.1.1 001.02.3.4 9.9.9",
     "4111 1111 1111 1111, 4111-1111-1111-1112 5500005555555559 12 34", "+1 (017) 555-7713 +49 30 1234 +123 tel +1-1",
     "7" * 50_000 + " " + "a" * 50_000 + "@" + "b." * 30_000, "1 " * 60_000, "a@b.c" * 2000, "+1" + " " * 50_000,
+    "12, " * 200_000, "é a@b.example, " * 20_000,
 ]
 
 
