@@ -44,6 +44,8 @@ ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fiel
 SIBLINGS = {**dict.fromkeys(["li"], (("li",), ("ul", "ol", "menu"))), **dict.fromkeys(["dt", "dd"], (("dt", "dd"), ("dl",))),
             **dict.fromkeys(["td", "th"], (("td", "th"), ("tr", "table"))), "tr": (("tr",), ("table",)), "option": (("option",), ("select",))}
 _WORDS = re.compile(r"[a-z]+")
+_EMPTY_COMMENT, _COMMENT_END = re.compile("<!---?>"), re.compile("--!?>")
+BLOCKS = "blocks"
 #: Kinds of noise: a wrapper if it holds most of the text; a wrapper if it holds the article; never a wrapper.
 BOX, PART, NEVER = 1, 2, 3
 
@@ -65,20 +67,37 @@ class PageTree(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.root = self.node = Node("html", None, 0)
-        self.nodes = [self.root]
+        self.node = Node("html", None, 0)
+        self.nodes = [self.node]
+        #: The open elements, and for each tag (and for blocks of any tag) how deep its open ones lie.
+        self.path = [self.node]
+        self.depths: dict[str, list[int]] = {}
         self.feed(html)
         self.close()
 
+    def _deepest(self, tags: tuple[str, ...]) -> int:
+        return max((self.depths[t][-1] for t in tags if self.depths.get(t)), default=0)
+
     def _close(self, tags: tuple[str, ...], until: tuple[str, ...] = (), past_blocks: bool = True) -> None:
-        node = self.node
-        while node.parent is not None:
-            if node.tag in tags:
-                self.node = node.parent
-                return
-            if node.tag in until or not past_blocks and node.tag not in INLINE:
-                return
-            node = node.parent
+        """Close the innermost open element of these tags, unless it lies outside one of ``until`` or, if so wished, of any block."""
+        depth = self._deepest(tags)
+        if depth <= self._deepest(until if past_blocks else (*until, BLOCKS)):
+            return
+        while len(self.path) > depth:
+            tag = self.path.pop().tag
+            self.depths[tag].pop()
+            if tag not in INLINE:
+                self.depths[BLOCKS].pop()
+        self.node = self.path[-1]
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """Like browsers, end a comment at once at ``<!-->`` and take one without an end for the rest of the page."""
+        end = _EMPTY_COMMENT.match(self.rawdata, i) or _COMMENT_END.search(self.rawdata, i + 4)
+        return end.end() if end else len(self.rawdata)
+
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Browsers take ``<![...`` for a comment up to the next ``>``."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body" or self.node.tag == "head" and tag not in IN_HEAD and tag != "html":
@@ -97,6 +116,10 @@ class PageTree(HTMLParser):
             self._close(("a",), past_blocks=False)
         self.node.parts.append(node := Node(tag, self.node, self._noise(tag, attrs)))
         self.nodes.append(node)
+        self.depths.setdefault(tag, []).append(len(self.path))
+        if tag not in INLINE:
+            self.depths.setdefault(BLOCKS, []).append(len(self.path))
+        self.path.append(node)
         self.node = node
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -113,7 +136,7 @@ class PageTree(HTMLParser):
     def _noise(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
         if tag in NO_TEXT:
             return NEVER
-        noise = PART if tag in BESIDE or tag == "header" and not self._inside_article() else BOX if tag == "form" else 0
+        noise = PART if tag in BESIDE or tag == "header" and not self._deepest(("article", "main")) else BOX if tag == "form" else 0
         for name, value in attrs:
             value = (value or "").lower()
             if name in ("class", "id"):
@@ -126,12 +149,6 @@ class PageTree(HTMLParser):
                 noise = PART
         return noise
 
-    def _inside_article(self) -> bool:
-        node = self.node
-        while node is not None and node.tag not in ("article", "main"):
-            node = node.parent
-        return node is not None
-
 
 def unmark_wrappers(nodes: list[Node]) -> None:
     """Clear the noise marks of elements around the main text, and pass the others on to all that they hold."""
@@ -194,9 +211,9 @@ def main_nodes(nodes: list[Node]) -> set[int]:
         path.append(path[-1].parent)
     article = next((i for i, n in enumerate(path) if n.tag == "article"), 0)
     core, path = path[article], path[article:]
-    threshold = min(n.density for n in path)
+    threshold, on_path = min(n.density for n in path), set(map(id, path))
     needed = lambda n: threshold / 2 if n.tag == "article" else threshold  # short articles have lower densities than the page
-    return {id(core)} | {id(x) for n in path[1:] for x in n.parts if type(x) is Node and x.density >= needed(x) and x.density > 0 and x not in path}
+    return {id(core)} | {id(x) for n in path[1:] for x in n.parts if type(x) is Node and x.density >= needed(x) and x.density > 0 and id(x) not in on_path}
 
 
 def extract_main_text(html: str | None) -> str:

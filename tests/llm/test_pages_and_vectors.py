@@ -23,6 +23,14 @@ def test_main_text(spark):
     assert [r.text for r in rows] == ["", "", "", "plain"]
 
 
+def test_broken_markup_and_deep_nesting():
+    assert extract_main_text("<p>one <![foo[x]]> two</p><![CDATA[ three <p>four") == "one two\nfour"
+    assert extract_main_text("<p>text</p><!-- no end <p>hidden</p>") == "text"
+    assert extract_main_text("<p>a<!-->b<!--->c<!-- x --!>d<![") == "abcd"
+    for tags in ("<div>", "<header>", "<p><td><div>", "<ul><li>", "<i>"):
+        assert extract_main_text(tags * (100_000 // tags.count("<")) + "deep text").endswith("" if tags == "<header>" else "deep text")
+
+
 def test_wrappers_and_open_heads_keep_the_text():
     text = "A sentence of the article that is long enough."
     assert extract_main_text(f"<head><title>T</title><body><p>{text}</p>") == text
