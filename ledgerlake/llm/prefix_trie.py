@@ -23,7 +23,7 @@ from ledgerlake.operators.numbering import sorted_row_number
 #: Turns of a conversation that one task holds at a time.
 BLOCK_TURNS = 4096
 #: Arcs of the tour that are ranked in one task, whatever its length; the others find their place from them.
-MARKERS = 2**20
+MARKERS = 2**14
 
 
 def _fingerprint(*parts: Column) -> list[Column]:
