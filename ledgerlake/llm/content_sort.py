@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.storage import numbered, saved, shuffle_partitions
+from ledgerlake.llm.storage import saved, shuffle_partitions
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -83,7 +83,14 @@ def find_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row of ``docs`` for each text, that with the largest id; all columns stay. Ids may be null or repeat."""
-    rows = numbered(docs)
-    copies = find_exact_copies(rows, id_col, text_col, ("__row",)).filter(~F.col("kept")).select("__row")
-    return rows.join(copies, "__row", "left_anti").select(*docs.columns)
+    """One row of ``docs`` for each text, that with the largest id; all columns stay. Ids may be null or repeat.
+
+    Rows are told apart by id and text. Of rows that share both, any one stays.
+    """
+    found = find_exact_copies(docs, id_col, text_col).groupBy("doc_id", "text_sha256").agg(
+        F.max("kept").alias("stays"), F.count("*").alias("n")).filter("not stays or n > 1")
+    found = saved(found, "surplus-rows").select(F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__digest"), "stays")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc_id"), F.sha2(lower_ascii(F.col(text_col)), 256).alias("digest"))
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("digest") == F.col("__digest"))
+    repeated = rows.join(found.filter("stays"), same, "left_semi").dropDuplicates(["doc_id", "digest"])
+    return rows.join(found, same, "left_anti").unionByName(repeated).select("row.*")
