@@ -21,8 +21,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     model = language.fit_language_model(docs)
     if not model.languages:
         return language.with_letters(docs)
-    known = language.identify_language(docs, model).filter(F.col("lang_pred") != language.UNKNOWN)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    known = language.identify_language(rows, model).filter(F.col("lang_pred") != language.UNKNOWN)
+    return known.select(F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")).alias("row")).select("row.*")
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
