@@ -104,8 +104,8 @@ def run_expense_report_job(spark: SparkSession, tables_dir: str, out_dir: str) -
     """The household expense report over each owner's newest export.
 
     Writes under ``out_dir``: the current export per owner, the transaction
-    register, the monthly summary, the alert feed and its text log, the
-    updated budget sheets (as cells, a new location; the input is never
+    register, the monthly summary, the category lookup sorted by category, the
+    alert feed and its text log, the updated budget sheets (as cells, a new location; the input is never
     touched) and the sheets rejected for lacking a Total row. Returns the
     monthly summary as written.
 
@@ -117,6 +117,9 @@ def run_expense_report_job(spark: SparkSession, tables_dir: str, out_dir: str) -
     inp.current.write.mode("overwrite").parquet(f"{out_dir}/current_exports")
     ex.transaction_register(inp.tagged).write.mode("overwrite").parquet(f"{out_dir}/register")
     inp.summary.write.mode("overwrite").parquet(f"{out_dir}/monthly_summary")
+    by_category = ["owner_id", "category"]
+    lookups.lookup_map(inp.tables.lookup_rows, lookups.CATEGORY_TYPE, "category", "txn_type").repartitionByRange(*by_category) \
+        .sortWithinPartitions(*by_category).write.mode("overwrite").parquet(f"{out_dir}/category_lookup")
     al.alert_feed(inp.unmapped, inp.unmatched, inp.abnormal).write.mode("overwrite").parquet(
         f"{out_dir}/alert_feed")
     al.alert_log_text(inp.tables.households, inp.unmapped, inp.unmatched, inp.abnormal) \

@@ -129,8 +129,8 @@ def csv_fields(line: Column) -> Column:
     """The CSV fields of one line as an array: surrounding quotes removed and
     doubled quotes unescaped; an empty field (quoted or not) is null."""
     def unquote(f: Column) -> Column:
-        value = F.when(f.rlike(r'^".*"$'),
-                       F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"')).otherwise(f)
+        value = F.when(f.rlike(r'(?s)^".*"$'),
+                       F.regexp_replace(F.regexp_extract(f, r'(?s)^"(.*)"$', 1), '""', '"')).otherwise(f)
         return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
     return F.transform(_raw_fields(line), unquote)
 
