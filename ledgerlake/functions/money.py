@@ -29,7 +29,8 @@ def parse_currency(col: Column | str, dtype: str = QTY) -> Column:
 
     Outer blanks are stripped; ``(x)`` means ``-x``; ``$`` and ``,`` are
     removed. What is then empty or ``-`` is 0; a plain signed number is its
-    value; anything else (``--``, ``N/A``, ``12%``) and null are null.
+    value; anything else (``--``, ``N/A``, ``12%``), a number too large for
+    the type and null are null.
     """
     s = strip_ws(_c(col))
     negated = s.rlike(r"^\(.*\)$")
@@ -37,15 +38,16 @@ def parse_currency(col: Column | str, dtype: str = QTY) -> Column:
     cleaned = F.regexp_replace(inner, r"[$,]", "")
     return (F.when(s.isNull(), F.lit(None).cast(dtype))
             .when(cleaned.isin("", "-"), F.lit(0).cast(dtype))
-            .when(cleaned.rlike(_PLAIN_NUMBER), cleaned.cast("decimal(38,10)").cast(dtype))
+            .when(cleaned.rlike(_PLAIN_NUMBER), cleaned.try_cast("decimal(38,10)").try_cast(dtype))
             .otherwise(F.lit(None).cast(dtype)))
 
 
 def parse_income_amount(col: Column | str, dtype: str = MONEY) -> Column:
     """Expected-income text to a decimal: ``$`` and ``,`` removed, then a plain
-    signed number; anything else (empty, null, ``($5.00)``) is 0."""
+    signed number; anything else (empty, null, ``($5.00)``, a number too large
+    for the type) is 0."""
     cleaned = F.regexp_replace(_c(col), r"[$,]", "")
-    return (F.when(cleaned.rlike(_PLAIN_NUMBER), cleaned.cast("decimal(38,10)").cast(dtype))
+    return (F.when(cleaned.rlike(_PLAIN_NUMBER), F.coalesce(cleaned.try_cast("decimal(38,10)").try_cast(dtype), F.lit(0).cast(dtype)))
             .otherwise(F.lit(0).cast(dtype)))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import MONEY, from_cents, to_cents
-from ledgerlake.operators.numbering import line_block, nested_row_number
+from ledgerlake.operators.numbering import sorted_row_number
 from ledgerlake.operators.quantiles import exact_median, median_of_counts
 from ledgerlake.session import saved
 from ledgerlake.sources.lookups import CATEGORY_TYPE, read_lookups
@@ -243,13 +243,11 @@ def abnormal_transactions(transactions: DataFrame, thresholds: DataFrame,
     """Rows whose absolute amount is strictly above their category's limit,
     ranked per owner by absolute amount (largest first), date, line.
 
-    The rank comes from ``nested_row_number`` so a household with many
-    flagged rows is not ranked in a single task.
+    The few flagged rows are saved before they are sorted, so that the ledger
+    is read once; a household with many of them is not ranked in a single task.
     """
-    flagged = flagged_rows(transactions, thresholds, floor).withColumn("_abs", F.abs("amount"))
-    ranked = nested_row_number(flagged, ["owner_id"],
-                               [[("_abs", False)], [("txn_date", True)], [("line_no", True)]],
-                               out_col="rank")
+    flagged = saved(flagged_rows(transactions, thresholds, floor).withColumn("_abs", F.abs("amount")), "flagged-rows")
+    ranked = sorted_row_number(flagged, ["owner_id"], [("_abs", False), ("txn_date", True), ("line_no", True)], "rank")
     return ranked.select(
         "owner_id", F.col("rank").cast("int").alias("rank"), "export_id", "line_no", "txn_date",
         "account", "description", "category", "txn_type", "amount", "threshold",
@@ -257,10 +255,12 @@ def abnormal_transactions(transactions: DataFrame, thresholds: DataFrame,
 
 
 def transaction_register(tagged: DataFrame) -> DataFrame:
-    """All tagged rows numbered per owner by date, then line number."""
-    blocked = tagged.withColumn("_block", line_block("line_no"))
-    numbered = nested_row_number(blocked, ["owner_id"],
-                                 [[("txn_date", True)], [("_block", True)], [("line_no", True)]])
+    """All tagged rows numbered per owner by date, then line number.
+
+    The rows are saved first, so that choosing the ranges of the sort does not
+    read the ledger again.
+    """
+    numbered = sorted_row_number(saved(tagged, "tagged-rows"), ["owner_id"], [("txn_date", True), ("line_no", True)])
     return numbered.select("owner_id", F.col("row_no").cast("long").alias("row_no"),
                            "txn_date", "account", "description", "category", "txn_type", "amount")
 
