@@ -199,8 +199,8 @@ def holdings_drift(broker_files: DataFrame) -> DataFrame:
     ranked = meta.withColumn("snap", F.row_number().over(w)).filter(F.col("snap") <= 2)
     two = ranked.groupBy("owner_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") == 2)
     chosen = ranked.join(two.select("owner_id"), "owner_id", "left_semi").select("file_id", "snap")
-    files = broker.spread_files(primary.join(chosen, "file_id", "inner"))
-    rows = broker.sectioned_rows(files).join(chosen, "file_id", "inner")
+    files = primary.join(chosen, "file_id", "left_semi")
+    rows = broker.sectioned_rows(broker.file_rows(files)).join(chosen, "file_id", "inner")
     rows = rows.filter(F.col("symbol").isNull() | (F.col("symbol") != broker.PRIMARY_TOTAL_SYMBOL))
     symbol = (F.when(F.col("symbol") == broker.PRIMARY_CASH_SYMBOL, F.lit(CASH))
               .otherwise(F.col("symbol")))

@@ -31,17 +31,22 @@ class PortfolioInputs:
     def files(self) -> DataFrame:
         return self.tables.broker_files
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        # All feeds are parsed in one pass; every step below reads these rows.
+        return saved(broker.newest_rows(self.files), "broker-rows")
+
     @cached_property
     def primary(self) -> DataFrame:
-        return broker.read_sectioned_positions(self.files)
+        return broker.sectioned_positions(self.rows)
 
     @cached_property
     def secondary(self) -> DataFrame:
-        return broker.read_flat_positions(self.files, self.tables.households)
+        return broker.flat_positions(self.rows, self.tables.households)
 
     @cached_property
     def income(self) -> DataFrame:
-        return broker.read_income(self.files)
+        return broker.income_payments(self.rows)
 
     @cached_property
     def attached(self) -> DataFrame:
@@ -97,17 +102,18 @@ def latest_broker_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_sectioned_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows of each household's newest primary positions file."""
-    return PortfolioInputs(spark, tables_dir).primary
+    return broker.read_sectioned_positions(Tables(spark, tables_dir).broker_files)
 
 
 def read_flat_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows of each household's newest secondary positions file (allowed accounts)."""
-    return PortfolioInputs(spark, tables_dir).secondary
+    tables = Tables(spark, tables_dir)
+    return broker.read_flat_positions(tables.broker_files, tables.households)
 
 
 def read_income(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payment rows of each household's newest expected-income file."""
-    return PortfolioInputs(spark, tables_dir).income
+    return broker.read_income(Tables(spark, tables_dir).broker_files)
 
 
 def parse_money_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,7 +136,7 @@ def allowed_secondary_accounts(spark: SparkSession, tables_dir: str) -> DataFram
 
 def account_income(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected income per household, symbol and unified account."""
-    return pf.account_income(PortfolioInputs(spark, tables_dir).income)
+    return pf.account_income(broker.read_income(Tables(spark, tables_dir).broker_files))
 
 
 def attach_income(spark: SparkSession, tables_dir: str) -> DataFrame:

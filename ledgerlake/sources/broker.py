@@ -8,11 +8,11 @@ Three feeds:
 - ``income_primary``: a title line, a header, one line per expected payment;
 - ``positions_secondary``: a flat CSV with trailing commas and footnotes.
 
-A file is split into numbered lines inside its own row (``posexplode``), so
-parsing needs no shuffle; the section a line belongs to is found with array
-functions over that file's line list. Fields are split by a regular expression
-and looked up by header name, because the column order differs between files
-and sections.
+``file_rows`` parses the files of all feeds in one pass: it splits a file into
+numbered lines inside its own row and gives each data line its fields and the
+header that names them, because the column order differs between files and
+sections. The functions for the single feeds then look fields up by name, so
+a job that needs several feeds saves those rows once.
 """
 
 from __future__ import annotations
@@ -99,32 +99,17 @@ def files_by_day(broker_files: DataFrame) -> DataFrame:
     return best.select("owner_id", "feed", "day", next_day.alias("next_day"), "file_id")
 
 
-def newest_files(broker_files: DataFrame, feed: str) -> DataFrame:
-    """Whole rows (with text) of each owner's newest file of ``feed``."""
-    of_feed = broker_files.filter(F.col("feed") == feed)
-    newest = latest_broker_files(of_feed).select("file_id")
-    return spread_files(of_feed.join(newest, on="file_id", how="left_semi"))
-
-
-def spread_files(files: DataFrame) -> DataFrame:
-    """Hash files over as many partitions as the cluster has cores.
-
-    Files are parsed line by line after exploding their text; a file table
-    stored in a few large Parquet row groups would otherwise be parsed by a
-    few tasks. Each file stays whole in one partition.
-    """
-    parallelism = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(parallelism, "file_id")
+def newest_rows(broker_files: DataFrame, *feeds: str) -> DataFrame:
+    """``file_rows`` of each owner's newest file of the given feeds (default: all)."""
+    files = broker_files.filter(F.col("feed").isin(*feeds)) if feeds else broker_files
+    newest = latest_broker_files(files).select("file_id")
+    return file_rows(files.join(newest, on="file_id", how="left_semi"))
 
 
 # --------------------------------------------------------------------------
 # Line and field helpers
 # --------------------------------------------------------------------------
 
-def _lines_array(content: Column) -> Column:
-    return F.split(content, r"\r?\n")
-
-
 def csv_fields(line: Column) -> Column:
     """The CSV fields of one line as an array: surrounding quotes removed and
     doubled quotes unescaped; an empty field (quoted or not) is null."""
@@ -162,7 +147,7 @@ def _keyword_position(names: Column, keyword: str) -> Column:
 
 
 # --------------------------------------------------------------------------
-# Primary positions (sectioned)
+# One parse for all feeds
 # --------------------------------------------------------------------------
 
 def _is_account_line(line: Column) -> Column:
@@ -173,72 +158,95 @@ def _is_header_line(line: Column) -> Column:
     return line.contains('"Symbol"')
 
 
-def sectioned_rows(files: DataFrame) -> DataFrame:
-    """Data rows of sectioned positions files, before any row filter.
+def file_rows(files: DataFrame) -> DataFrame:
+    """Data lines of brokerage files of all feeds, with their fields and the names of these.
 
-    A row is a line starting with a quote, below a header line and an account
-    line, that is not itself a header. It takes the latest account line and
-    the latest header above it.
-    Columns: owner_id, file_id, line_no, account_name, symbol, description,
-    and for each money field ``<field>_raw`` plus ``has_<field>``.
+    - Primary positions: lines starting with a quote below an account line and
+      a header line; the latest of each above the line counts.
+    - Secondary positions: line 1 is the header, its names without blanks and
+      quotes; later lines with at least two fields are rows.
+    - Expected income: line 1 is a title, line 2 the header; later lines that
+      are not blank are rows.
+
+    Files are first spread over the tasks by size, as a few large row groups
+    may hold them all; each file stays whole.
+    Columns: owner_id, feed, file_id, line_no, account_name (of the section;
+    null in other feeds), names and fields (arrays in the same order).
     """
-    marked = files.select(
-        "owner_id", "file_id",
-        F.transform(_lines_array(F.col("content")), lambda l: strip_ws(l)).alias("lines"))
+    feed = F.col("feed")
+    sectioned, flat = feed == PRIMARY_POSITIONS, feed == SECONDARY_POSITIONS
+    header_at = F.when(flat, 1).otherwise(2)
+
+    def plain_name(name: Column) -> Column:
+        return F.when(flat, F.regexp_replace(strip_ws(name), "[\"']", "")).otherwise(strip_ws(name))
+
+    lines = F.split("content", r"\r?\n")
+    split = files.hint("rebalance", "file_id").select(
+        "owner_id", "feed", "file_id",
+        F.when(sectioned, F.transform(lines, lambda l: strip_ws(l))).otherwise(lines).alias("lines"))
     numbered = F.transform("lines", lambda l, i: F.struct((i + 1).alias("pos"), l.alias("line")))
-    marked = marked.select(
-        "owner_id", "file_id", "lines",
-        F.filter(numbered, lambda s: _is_account_line(s["line"])).alias("accounts"),
-        F.filter(numbered, lambda s: _is_header_line(s["line"])).alias("headers"))
+    section_headers = F.transform(F.filter(numbered, lambda s: _is_header_line(s["line"])),
+                                  lambda s: F.struct(s["pos"].alias("pos"), csv_fields(s["line"]).alias("names")))
+    only_header = F.array(F.struct(header_at.alias("pos"), F.transform(
+        csv_fields(F.try_element_at("lines", header_at)), plain_name).alias("names")))
     # Only the (few) account and header lines travel with each exploded line.
-    exploded = marked.select(
-        "owner_id", "file_id", "accounts", "headers",
-        F.posexplode("lines").alias("pos", "line"))
+    marked = split.select(
+        "owner_id", "feed", "file_id", "lines",
+        F.when(sectioned, F.filter(numbered, lambda s: _is_account_line(s["line"]))).alias("accounts"),
+        F.when(sectioned, section_headers).otherwise(only_header).alias("headers"))
+    exploded = marked.select("owner_id", "feed", "file_id", "accounts", "headers",
+                             F.posexplode("lines").alias("pos", "line"))
 
     def latest_above(col: str) -> Column:
         return F.try_element_at(F.filter(col, lambda s: s["pos"] < F.col("line_no")), F.lit(-1))
 
-    rows = (exploded
-            .withColumn("line_no", (F.col("pos") + 1).cast("int"))
-            .withColumn("acct", latest_above("accounts"))
-            .withColumn("head", latest_above("headers"))
-            .filter(F.col("line").startswith('"') & ~_is_header_line(F.col("line"))
-                    & F.col("acct").isNotNull() & F.col("head").isNotNull()))
-    account = strip_ws(F.substring_index(F.col("acct.line"), "...", 1))
-    names = csv_fields(F.col("head.line"))
-    fields = csv_fields(F.col("line"))
-    parsed = rows.select("owner_id", "file_id", "line_no", account.alias("account_name"),
-                         names.alias("names"), fields.alias("fields"))
-    return parsed.select(
+    line = F.col("line")
+    is_row = (F.when(sectioned, line.startswith('"') & ~_is_header_line(line) & F.col("account").isNotNull())
+              .otherwise((strip_ws("line") != "") & (~flat | (field_count(line) >= 2))))
+    return (exploded.withColumn("line_no", (F.col("pos") + 1).cast("int"))
+            .withColumn("account", latest_above("accounts")).withColumn("header", latest_above("headers"))
+            .filter(F.col("header").isNotNull() & is_row)
+            .select("owner_id", "feed", "file_id", "line_no",
+                    strip_ws(F.substring_index("account.line", "...", 1)).alias("account_name"),
+                    F.col("header.names").alias("names"), csv_fields(line).alias("fields")))
+
+
+# --------------------------------------------------------------------------
+# Primary positions (sectioned)
+# --------------------------------------------------------------------------
+
+def sectioned_rows(rows: DataFrame) -> DataFrame:
+    """Data rows of sectioned positions files, before any row filter.
+
+    ``rows`` comes from ``file_rows``; rows of other feeds are left out.
+    Columns: owner_id, file_id, line_no, account_name, symbol, description,
+    and for each money field ``<field>_raw`` plus ``has_<field>``.
+    """
+    fields, names = F.col("fields"), F.col("names")
+    money = {"quantity": PRIMARY_QUANTITY, "market_value": PRIMARY_MARKET_VALUE, "cost_basis": PRIMARY_COST_BASIS}
+    return rows.filter(F.col("feed") == PRIMARY_POSITIONS).select(
         "owner_id", "file_id", "line_no", "account_name",
-        field_by_name(F.col("fields"), F.col("names"), PRIMARY_SYMBOL).alias("symbol"),
-        field_by_name(F.col("fields"), F.col("names"), PRIMARY_DESCRIPTION).alias("description"),
-        *_money_columns(F.col("names"), {
-            "quantity": lambda f, n: field_by_name(f, n, PRIMARY_QUANTITY),
-            "market_value": lambda f, n: field_by_name(f, n, PRIMARY_MARKET_VALUE),
-            "cost_basis": lambda f, n: field_by_name(f, n, PRIMARY_COST_BASIS),
-        }, {
-            "quantity": F.array_contains(F.col("names"), PRIMARY_QUANTITY),
-            "market_value": F.array_contains(F.col("names"), PRIMARY_MARKET_VALUE),
-            "cost_basis": F.array_contains(F.col("names"), PRIMARY_COST_BASIS),
-        }))
-
-
-def _money_columns(names: Column, getters: dict, present: dict) -> list[Column]:
+        field_by_name(fields, names, PRIMARY_SYMBOL).alias("symbol"),
+        field_by_name(fields, names, PRIMARY_DESCRIPTION).alias("description"),
+        *_money_columns({f: field_by_name(fields, names, name) for f, name in money.items()},
+                        {f: F.array_contains(names, name) for f, name in money.items()}))
+
+
+def _money_columns(values: dict[str, Column], present: dict[str, Column]) -> list[Column]:
     cols = []
     for field in MONEY_FIELDS:
-        cols.append(getters[field](F.col("fields"), names).alias(f"{field}_raw"))
+        cols.append(values[field].alias(f"{field}_raw"))
         cols.append(F.coalesce(present[field], F.lit(False)).alias(f"has_{field}"))
     return cols
 
 
 def read_sectioned_positions(broker_files: DataFrame) -> DataFrame:
     """Typed positions of each owner's newest primary positions file."""
-    return sectioned_positions(newest_files(broker_files, PRIMARY_POSITIONS))
+    return sectioned_positions(newest_rows(broker_files, PRIMARY_POSITIONS))
 
 
-def sectioned_positions(files: DataFrame) -> DataFrame:
-    """Typed positions of all the given primary positions files.
+def sectioned_positions(file_rows: DataFrame) -> DataFrame:
+    """Typed positions of all the primary positions files among ``file_rows``.
 
     ``Positions Total`` rows are dropped; the cash row's symbol becomes CASH;
     a missing quantity or market value is 0; the cost basis stays null when
@@ -246,7 +254,7 @@ def sectioned_positions(files: DataFrame) -> DataFrame:
     Columns: owner_id, file_id, line_no, account_name, symbol, description,
     quantity, market_value, cost_basis.
     """
-    rows = sectioned_rows(files)
+    rows = sectioned_rows(file_rows)
     rows = rows.filter(F.col("symbol").isNull() | (F.col("symbol") != PRIMARY_TOTAL_SYMBOL))
     symbol = F.when(F.col("symbol") == PRIMARY_CASH_SYMBOL, F.lit(CASH)).otherwise(F.col("symbol"))
     return rows.select(
@@ -261,38 +269,24 @@ def sectioned_positions(files: DataFrame) -> DataFrame:
 # Secondary positions (flat)
 # --------------------------------------------------------------------------
 
-def flat_rows(files: DataFrame) -> DataFrame:
+def flat_rows(rows: DataFrame) -> DataFrame:
     """Data rows of flat positions files, before any row filter.
 
-    Line 1 is the header; its names lose blanks and quotes, and each field is
-    the first column whose lower-cased name contains the field's keyword.
-    Later lines with at least two CSV fields are rows.
+    ``rows`` comes from ``file_rows``; rows of other feeds are left out. Each
+    field is the first column whose lower-cased name contains its keyword.
     Columns: owner_id, file_id, line_no, account_raw, symbol_raw,
     description_raw, has_description, and ``<field>_raw`` / ``has_<field>``.
     """
-    first = F.try_element_at(_lines_array(F.col("content")), F.lit(1))
-    header = F.transform(csv_fields(first),
-                         lambda n: F.regexp_replace(strip_ws(n), "[\"']", ""))
-    with_head = files.select("owner_id", "file_id", "content", header.alias("names"))
-    lines = with_head.select(
-        "owner_id", "file_id", "names",
-        F.posexplode(_lines_array(F.col("content"))).alias("pos", "line"))
-    rows = (lines.withColumn("line_no", (F.col("pos") + 1).cast("int"))
-            .filter((F.col("line_no") >= 2) & (strip_ws("line") != "")
-                    & (field_count(F.col("line")) >= 2))
-            .withColumn("fields", csv_fields(F.col("line"))))
-    names = F.col("names")
+    fields, names = F.col("fields"), F.col("names")
     kw = SECONDARY_KEYWORDS
-    getters = {f: (lambda k: (lambda fl, n: field_by_keyword(fl, n, k)))(kw[f]) for f in MONEY_FIELDS}
-    present = {f: _keyword_position(names, kw[f]) > 0 for f in MONEY_FIELDS}
-    return rows.select(
+    return rows.filter(F.col("feed") == SECONDARY_POSITIONS).select(
         "owner_id", "file_id", "line_no",
-        field_by_keyword(F.col("fields"), names, kw["account"]).alias("account_raw"),
-        (_keyword_position(names, kw["account"]) > 0).alias("has_account"),
-        field_by_keyword(F.col("fields"), names, kw["symbol"]).alias("symbol_raw"),
-        field_by_keyword(F.col("fields"), names, kw["description"]).alias("description_raw"),
+        field_by_keyword(fields, names, kw["account"]).alias("account_raw"),
+        field_by_keyword(fields, names, kw["symbol"]).alias("symbol_raw"),
+        field_by_keyword(fields, names, kw["description"]).alias("description_raw"),
         (_keyword_position(names, kw["description"]) > 0).alias("has_description"),
-        *_money_columns(names, getters, present))
+        *_money_columns({f: field_by_keyword(fields, names, kw[f]) for f in MONEY_FIELDS},
+                        {f: _keyword_position(names, kw[f]) > 0 for f in MONEY_FIELDS}))
 
 
 def _households_allow(households: DataFrame) -> DataFrame:
@@ -316,7 +310,7 @@ def _kept_account_rows(rows: DataFrame) -> DataFrame:
 def allowed_secondary_accounts(broker_files: DataFrame, households: DataFrame) -> DataFrame:
     """Accounts of each owner's newest secondary file and whether the owner's
     allow-list keeps them. Columns: owner_id, account_name, allowed."""
-    rows = _kept_account_rows(flat_rows(newest_files(broker_files, SECONDARY_POSITIONS)))
+    rows = _kept_account_rows(flat_rows(newest_rows(broker_files, SECONDARY_POSITIONS)))
     names = rows.select("owner_id", "account_name").distinct()
     return (names.join(_households_allow(households), on="owner_id", how="left")
             .select("owner_id", "account_name",
@@ -325,11 +319,11 @@ def allowed_secondary_accounts(broker_files: DataFrame, households: DataFrame) -
 
 def read_flat_positions(broker_files: DataFrame, households: DataFrame) -> DataFrame:
     """Typed positions of each owner's newest secondary file, allowed accounts only."""
-    return flat_positions(newest_files(broker_files, SECONDARY_POSITIONS), households)
+    return flat_positions(newest_rows(broker_files, SECONDARY_POSITIONS), households)
 
 
-def flat_positions(files: DataFrame, households: DataFrame) -> DataFrame:
-    """Typed positions of all the given secondary files, allowed accounts only.
+def flat_positions(file_rows: DataFrame, households: DataFrame) -> DataFrame:
+    """Typed positions of all the secondary files among ``file_rows``, allowed accounts only.
 
     Symbols: empty or ``**`` is CASH; one containing ``pending`` drops the row;
     one containing cash, core, vteb or xx (any case) is CASH. Quantity and
@@ -338,7 +332,7 @@ def flat_positions(files: DataFrame, households: DataFrame) -> DataFrame:
     Columns: owner_id, file_id, line_no, account_name, symbol, description,
     quantity, market_value, cost_basis.
     """
-    rows = _kept_account_rows(flat_rows(files))
+    rows = _kept_account_rows(flat_rows(file_rows))
     rows = (rows.join(_households_allow(households), on="owner_id", how="left")
             .filter(account_allowed(F.col("account_name"), F.col("secondary_allow"))))
     s = strip_ws("symbol_raw")
@@ -365,38 +359,32 @@ def flat_positions(files: DataFrame, households: DataFrame) -> DataFrame:
 # Expected income
 # --------------------------------------------------------------------------
 
-def income_rows(files: DataFrame) -> DataFrame:
-    """CSV rows of income files: line 1 is a title, line 2 the header, later
-    non-blank lines are rows. Columns: owner_id, file_id, line_no,
-    symbol_raw, account_raw, amount_raw."""
-    second = F.try_element_at(_lines_array(F.col("content")), F.lit(2))
-    names = F.transform(csv_fields(second), lambda n: strip_ws(n))
-    with_head = files.select("owner_id", "file_id", "content", names.alias("names"))
-    lines = with_head.select("owner_id", "file_id", "names",
-                             F.posexplode(_lines_array(F.col("content"))).alias("pos", "line"))
-    rows = (lines.withColumn("line_no", (F.col("pos") + 1).cast("int"))
-            .filter((F.col("line_no") >= 3) & (strip_ws("line") != ""))
-            .withColumn("fields", csv_fields(F.col("line"))))
-    return rows.select(
+def income_rows(rows: DataFrame) -> DataFrame:
+    """Rows of expected-income files among ``rows`` (from ``file_rows``).
+
+    Columns: owner_id, file_id, line_no, symbol_raw, account_raw, amount_raw.
+    """
+    fields, names = F.col("fields"), F.col("names")
+    return rows.filter(F.col("feed") == PRIMARY_INCOME).select(
         "owner_id", "file_id", "line_no",
-        field_by_name(F.col("fields"), F.col("names"), INCOME_SYMBOL).alias("symbol_raw"),
-        field_by_name(F.col("fields"), F.col("names"), INCOME_ACCOUNT).alias("account_raw"),
-        field_by_name(F.col("fields"), F.col("names"), INCOME_AMOUNT).alias("amount_raw"))
+        field_by_name(fields, names, INCOME_SYMBOL).alias("symbol_raw"),
+        field_by_name(fields, names, INCOME_ACCOUNT).alias("account_raw"),
+        field_by_name(fields, names, INCOME_AMOUNT).alias("amount_raw"))
 
 
 def read_income(broker_files: DataFrame) -> DataFrame:
     """Payment rows of each owner's newest expected-income file."""
-    return income_payments(newest_files(broker_files, PRIMARY_INCOME))
+    return income_payments(newest_rows(broker_files, PRIMARY_INCOME))
 
 
-def income_payments(files: DataFrame) -> DataFrame:
-    """Payment rows of all the given expected-income files.
+def income_payments(file_rows: DataFrame) -> DataFrame:
+    """Payment rows of all the expected-income files among ``file_rows``.
 
     Cash interest symbols become CASH; the account loses outer blanks; the
     amount is read with ``parse_income_amount`` (unreadable is 0).
     Columns: owner_id, file_id, line_no, symbol, account_name, amount.
     """
-    rows = income_rows(files)
+    rows = income_rows(file_rows)
     symbol = (F.when(F.col("symbol_raw").isin(*INCOME_CASH_SYMBOLS), F.lit(CASH))
               .otherwise(F.col("symbol_raw")))
     return rows.select("owner_id", "file_id", "line_no", symbol.alias("symbol"),
@@ -411,8 +399,8 @@ def income_payments(files: DataFrame) -> DataFrame:
 def parse_money_fields(broker_files: DataFrame) -> DataFrame:
     """Every money and quantity field of every positions file (all snapshots),
     raw text beside its parsed value. Columns: file_id, line_no, field, raw, value."""
-    primary = sectioned_rows(spread_files(broker_files.filter(F.col("feed") == PRIMARY_POSITIONS)))
-    secondary = flat_rows(spread_files(broker_files.filter(F.col("feed") == SECONDARY_POSITIONS)))
+    rows = file_rows(broker_files)
+    primary, secondary = sectioned_rows(rows), flat_rows(rows)
     cols = ["file_id", "line_no"] + [c for f in MONEY_FIELDS for c in (f"{f}_raw", f"has_{f}")]
     both = primary.select(*cols).unionByName(secondary.select(*cols))
     long = both.select("file_id", "line_no", F.explode(F.array(*[
@@ -427,6 +415,6 @@ def parse_money_fields(broker_files: DataFrame) -> DataFrame:
 def parse_income_amounts(broker_files: DataFrame) -> DataFrame:
     """Every amount of every income file (all snapshots), unreadable as 0.
     Columns: file_id, line_no, raw, value."""
-    rows = income_rows(spread_files(broker_files.filter(F.col("feed") == PRIMARY_INCOME)))
+    rows = income_rows(file_rows(broker_files))
     return rows.select("file_id", "line_no", F.col("amount_raw").alias("raw"),
                        parse_income_amount("amount_raw", MONEY).alias("value"))
