@@ -187,40 +187,36 @@ def budget_vs_actual(rollup: DataFrame, grid: DataFrame) -> DataFrame:
                     (F.col("amount") - F.col("planned")).cast(MONEY).alias("difference")))
 
 
-def upsert_budget_year(grid: DataFrame, lines: DataFrame, year_cols: DataFrame,
-                       sheet_flags: DataFrame, rollup: DataFrame) -> DataFrame:
+def upsert_budget_year(sheets: DataFrame, rollup: DataFrame) -> DataFrame:
     """Replace or add the target year's column of every sheet with the rollup.
 
-    Sheets without a ``Total`` row are rejected (no rows). For owners with a
-    current export every line gets the target year's rollup rounded half-even
-    to cents (0 with no activity) and keeps its other years; owners without
-    one keep their grid as it is. Applying it to its own output changes
+    ``sheets`` has one row per sheet (``budget_sheets``), so one join brings
+    the new column to it. Sheets without a ``Total`` row are rejected (no
+    rows). For owners with a current export every line gets the target year's
+    rollup rounded half-even to cents (0 with no activity) and keeps its other
+    years; owners without one keep their grid as it is. Of several columns for
+    one year the leftmost counts. Applying it to its own output changes
     nothing.
     """
-    valid = (sheet_flags.filter(F.col("has_total") & F.col("sheet").isin(*BUDGET_SHEETS))
-             .select(*SHEET_KEYS))
-    v_lines = lines.join(valid, on=SHEET_KEYS, how="left_semi")
-    targets = rollup.select("owner_id", "target_year").distinct()
-    target_cols = (v_lines.select(*SHEET_KEYS).distinct()
-                   .join(targets, on="owner_id", how="inner")
-                   .select(*SHEET_KEYS, F.col("target_year").alias("year")))
-    years = (year_cols.join(valid, on=SHEET_KEYS, how="left_semi").select(*SHEET_KEYS, "year")
-             .unionByName(target_cols).distinct())
-    kept = (grid.select(*SHEET_KEYS, "line_no", "year", F.col("amount").alias("grid_amount"))
-            .groupBy(*SHEET_KEYS, "line_no", "year").agg(F.first("grid_amount").alias("grid_amount")))
-    new = rollup.select(*SHEET_KEYS, "line_no", "target_year", F.col("amount").alias("new_amount"))
-    cells = (v_lines.join(years, on=SHEET_KEYS, how="inner")
-             .join(kept, on=SHEET_KEYS + ["line_no", "year"], how="left")
-             .join(new, on=SHEET_KEYS + ["line_no"], how="left"))
-    amount = (F.when(F.col("year") == F.col("target_year"),
-                     F.coalesce(F.bround("new_amount", 2), F.lit(0)))
-              .otherwise(F.coalesce(F.col("grid_amount"), F.lit(0))))
-    return cells.select(*SHEET_KEYS, "line_no", "label", "year", amount.cast(MONEY).alias("amount"))
-
-
-def rejected_sheets(sheet_flags: DataFrame) -> DataFrame:
+    new = (rollup.groupBy(*SHEET_KEYS).agg(
+        F.max("target_year").alias("target_year"),
+        F.map_from_entries(F.collect_list(F.struct("line_no", "amount"))).alias("new")))
+    valid = sheets.filter(F.col("has_total") & F.col("sheet").isin(*BUDGET_SHEETS)).join(new, SHEET_KEYS, "left")
+    all_years = F.array_distinct(F.when(F.col("new").isNull(), F.col("years"))
+                                 .otherwise(F.concat("years", F.array("target_year"))))
+    cells = (valid.withColumn("all_years", all_years).withColumn("line", F.explode("lines"))
+             .withColumn("year", F.explode("all_years")))
+    # Position 0 (a year the sheet did not have) would be an error in element_at.
+    at = F.nullif(F.array_position("years", F.col("year")), F.lit(0)).cast("int")
+    amount = (F.when(F.col("year") == F.col("target_year"), F.bround(F.try_element_at("new", F.col("line.line_no")), 2))
+              .otherwise(F.try_element_at("line.amounts", at)))
+    return cells.select(*SHEET_KEYS, "line.line_no", "line.label", "year",
+                        F.coalesce(amount, F.lit(0)).cast(MONEY).alias("amount"))
+
+
+def rejected_sheets(sheets: DataFrame) -> DataFrame:
     """Sheets that cannot be updated because they lack a ``Total`` row."""
-    return (sheet_flags.filter(~F.col("has_total"))
+    return (sheets.filter(~F.col("has_total"))
             .select(*SHEET_KEYS, F.lit("no Total row").alias("reason")))
 
 

@@ -84,7 +84,7 @@ def run_upsert_budget_year(spark: SparkSession, tables_dir: str, out_dir: str) -
     """
     inp = Inputs(spark, tables_dir)
     inp.upserted.write.parquet(f"{out_dir}/budget_grid")
-    bd.rejected_sheets(inp.sheet_flags).write.parquet(f"{out_dir}/rejected_sheets")
+    bd.rejected_sheets(inp.sheets).write.parquet(f"{out_dir}/rejected_sheets")
     return spark.read.parquet(f"{out_dir}/budget_grid")
 
 

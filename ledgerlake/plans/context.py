@@ -92,27 +92,21 @@ class Inputs:
 
     # --- budget ---------------------------------------------------------
     @cached_property
-    def budget_cells(self) -> DataFrame:
-        # A cell is identified by owner, sheet, row and column. Of repeated
-        # copies the greatest text counts, so that the choice never varies.
-        return (self.tables.budget_cells.groupBy("owner_id", "sheet", "row_no", "col_no")
-                .agg(F.max("cell").alias("cell")))
+    def sheets(self) -> DataFrame:
+        # One small row per sheet, from which lines, years and amounts unfold.
+        return saved(budget_grid.budget_sheets(self.tables.budget_cells), "budget-sheets")
 
     @cached_property
     def lines(self) -> DataFrame:
-        return budget_grid.budget_lines(self.budget_cells)
+        return budget_grid.budget_lines(self.sheets)
 
     @cached_property
     def year_cols(self) -> DataFrame:
-        return budget_grid.year_columns(self.budget_cells)
+        return budget_grid.year_columns(self.sheets)
 
     @cached_property
     def grid(self) -> DataFrame:
-        return budget_grid.read_budget_grid(self.budget_cells)
-
-    @cached_property
-    def sheet_flags(self) -> DataFrame:
-        return budget_grid.sheets(self.budget_cells)
+        return budget_grid.read_budget_grid(self.sheets)
 
     @cached_property
     def resolved(self) -> DataFrame:
@@ -150,5 +144,4 @@ class Inputs:
 
     @cached_property
     def upserted(self) -> DataFrame:
-        return bd.upsert_budget_year(self.grid, self.lines, self.year_cols, self.sheet_flags,
-                                     self.rollup)
+        return bd.upsert_budget_year(self.sheets, self.rollup)

@@ -126,7 +126,7 @@ def run_expense_report_job(spark: SparkSession, tables_dir: str, out_dir: str) -
         .write.mode("overwrite").parquet(f"{out_dir}/alert_log")
     budget_grid.grid_to_cells(inp.upserted).write.mode("overwrite").parquet(
         f"{out_dir}/budget_cells")
-    bd.rejected_sheets(inp.sheet_flags).write.mode("overwrite").parquet(
+    bd.rejected_sheets(inp.sheets).write.mode("overwrite").parquet(
         f"{out_dir}/rejected_budget_sheets")
     return spark.read.parquet(f"{out_dir}/monthly_summary")
 

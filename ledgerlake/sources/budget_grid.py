@@ -3,14 +3,14 @@
 Row 1 of a sheet is the header: column 1 a label heading, then one column per
 year whose text is the year. Later rows hold a budget-line label in column 1
 and amounts as text. Lines end above the first ``Total`` row (any case); a
-sheet without one runs to its last row. Every step is keyed by owner and
-sheet, and a sheet is one small spreadsheet, so the only windows here are
-bounded by sheet size.
+sheet without one runs to its last row. A sheet is one small spreadsheet, so
+``budget_sheets`` gathers each into one nested row in a single pass over the
+cells; all other views only unfold that row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import MONEY, parse_cell_number
@@ -19,64 +19,64 @@ from ledgerlake.functions.text import strip_ws
 SHEET_KEYS = ["owner_id", "sheet"]
 
 
-def year_columns(budget_cells: DataFrame) -> DataFrame:
-    """Header cells whose stripped text is all digits: (owner_id, sheet, col_no, year)."""
-    head = budget_cells.filter((F.col("row_no") == 1) & (F.col("col_no") >= 2))
-    text = strip_ws("cell")
-    return (head.filter(text.rlike(r"^[0-9]+$"))
-            .select(*SHEET_KEYS, "col_no", text.try_cast("int").alias("year"))
-            .filter(F.col("year").isNotNull()))
+def budget_sheets(budget_cells: DataFrame) -> DataFrame:
+    """Each budget sheet as one row.
 
-
-def _label_cells(budget_cells: DataFrame) -> DataFrame:
-    return (budget_cells.filter((F.col("col_no") == 1) & (F.col("row_no") >= 2))
-            .select(*SHEET_KEYS, "row_no", strip_ws("cell").alias("label")))
-
-
-def total_rows(budget_cells: DataFrame) -> DataFrame:
-    """The first ``Total`` row of each sheet that has one: (owner_id, sheet, total_row)."""
-    return (_label_cells(budget_cells)
-            .filter(F.lower(F.col("label")) == "total")
-            .groupBy(*SHEET_KEYS).agg(F.min("row_no").alias("total_row")))
-
-
-def sheets(budget_cells: DataFrame) -> DataFrame:
-    """Every sheet with a flag telling whether it has a ``Total`` row."""
-    return (budget_cells.select(*SHEET_KEYS).distinct()
-            .join(total_rows(budget_cells), on=SHEET_KEYS, how="left")
-            .select(*SHEET_KEYS, F.col("total_row").isNotNull().alias("has_total")))
-
-
-def budget_lines(budget_cells: DataFrame) -> DataFrame:
-    """Kept label rows numbered from 1 per sheet.
-
-    Columns: owner_id, sheet, line_no, row_no, label. Rows at or below the
-    first ``Total`` row and rows with a missing or blank label are left out;
-    repeated labels stay separate lines.
-    """
-    labels = (_label_cells(budget_cells)
-              .join(total_rows(budget_cells), on=SHEET_KEYS, how="left")
-              .filter(F.col("total_row").isNull() | (F.col("row_no") < F.col("total_row")))
-              .filter(F.col("label").isNotNull() & (F.col("label") != "")))
-    w = Window.partitionBy(*SHEET_KEYS).orderBy("row_no")
-    return labels.select(*SHEET_KEYS, F.row_number().over(w).cast("int").alias("line_no"),
-                         "row_no", "label")
-
-
-def read_budget_grid(budget_cells: DataFrame) -> DataFrame:
-    """One row per kept line and year column with the amount.
-
-    The amount is the cell read as a number (exponent form allowed), rounded
-    half-even to cents; a missing, empty or non-numeric cell is 0.
-    Columns: owner_id, sheet, line_no, row_no, label, year, amount.
+    Of repeated copies of a cell the greatest text counts. Cells without
+    owner, sheet, row or column are left out. ``years`` are the header cells
+    that are whole numbers, from left to right. ``lines`` are the labelled
+    rows above the first ``Total`` row, numbered from 1; repeated labels stay
+    separate lines. An amount is the cell read as a number (exponent form
+    allowed), rounded half-even to cents; a missing, empty or non-numeric
+    cell is 0.
+    Columns: owner_id, sheet, has_total, years (array of int), lines (array
+    of line_no, row_no, label and amounts, the latter in the order of years).
     """
-    lines = budget_lines(budget_cells)
-    years = year_columns(budget_cells)
-    values = budget_cells.filter(F.col("row_no") >= 2).select(*SHEET_KEYS, "row_no", "col_no", "cell")
-    return (lines.join(years, on=SHEET_KEYS, how="inner")
-            .join(values, on=SHEET_KEYS + ["row_no", "col_no"], how="left")
-            .select(*SHEET_KEYS, "line_no", "row_no", "label", "year",
-                    parse_cell_number("cell", MONEY).alias("amount")))
+    # One shuffle by sheet serves all three groupings.
+    placed = budget_cells.dropna(subset=[*SHEET_KEYS, "row_no", "col_no"]).repartition(*SHEET_KEYS)
+    cells = placed.groupBy(*SHEET_KEYS, "row_no", "col_no").agg(F.max("cell").alias("cell"))
+    rows = cells.groupBy(*SHEET_KEYS, "row_no").agg(
+        F.max(F.when(F.col("col_no") == 1, strip_ws("cell"))).alias("label"),
+        F.array_sort(F.collect_list(F.when(F.col("col_no") >= 2, F.struct("col_no", "cell")))).alias("cells"))
+    sheets = rows.groupBy(*SHEET_KEYS).agg(
+        F.max(F.when(F.col("row_no") == 1, F.col("cells"))).alias("header"),
+        F.array_sort(F.collect_list(F.when(F.col("row_no") >= 2, F.struct("row_no", "label", "cells")))).alias("rows"))
+
+    def year_of(cell: Column) -> Column:
+        return F.when(strip_ws(cell).rlike("^[0-9]+$"), strip_ws(cell).try_cast("int"))
+
+    dated = F.transform("header", lambda c: F.struct(c["col_no"].alias("col_no"), year_of(c["cell"]).alias("year")))
+    totals = F.filter("rows", lambda r: F.lower(r["label"]) == "total")
+    sheets = sheets.select(
+        *SHEET_KEYS, F.try_element_at(totals, F.lit(1))["row_no"].alias("total_row"),
+        F.coalesce(F.filter(dated, lambda c: c["year"].isNotNull()), F.array()).alias("heads"),
+        F.transform("rows", lambda r: F.struct(r["row_no"].alias("row_no"), r["label"].alias("label"),
+                                               F.map_from_entries(r["cells"]).alias("cells"))).alias("rows"))
+    kept = F.filter("rows", lambda r: (r["label"] != "") & (F.col("total_row").isNull() | (r["row_no"] < F.col("total_row"))))
+    lines = F.transform(kept, lambda r, i: F.struct(
+        (i + 1).alias("line_no"), r["row_no"].alias("row_no"), r["label"].alias("label"),
+        F.transform("heads", lambda h: parse_cell_number(F.try_element_at(r["cells"], h["col_no"]), MONEY)).alias("amounts")))
+    return sheets.select(*SHEET_KEYS, F.col("total_row").isNotNull().alias("has_total"),
+                         F.col("heads.year").alias("years"), lines.alias("lines"))
+
+
+def year_columns(sheets: DataFrame) -> DataFrame:
+    """The years of each sheet's columns: (owner_id, sheet, year)."""
+    return sheets.select(*SHEET_KEYS, F.explode("years").alias("year"))
+
+
+def budget_lines(sheets: DataFrame) -> DataFrame:
+    """The lines of each sheet: (owner_id, sheet, line_no, row_no, label)."""
+    return (sheets.select(*SHEET_KEYS, F.explode("lines").alias("line"))
+            .select(*SHEET_KEYS, "line.line_no", "line.row_no", "line.label"))
+
+
+def read_budget_grid(sheets: DataFrame) -> DataFrame:
+    """One row per line and year column: (owner_id, sheet, line_no, row_no, label, year, amount)."""
+    return (sheets.select(*SHEET_KEYS, "years", F.explode("lines").alias("line"))
+            .select(*SHEET_KEYS, "line", F.explode(F.arrays_zip("years", F.col("line.amounts").alias("amounts"))).alias("cell"))
+            .select(*SHEET_KEYS, "line.line_no", "line.row_no", "line.label",
+                    F.col("cell.years").alias("year"), F.col("cell.amounts").alias("amount")))
 
 
 def grid_to_cells(grid: DataFrame, label_heading: str = "Category",
