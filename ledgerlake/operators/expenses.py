@@ -160,8 +160,9 @@ def unmapped_categories(stats: DataFrame, types: DataFrame) -> DataFrame:
         F.sum("total").over(w).cast(MONEY).alias("overall_total"))
 
 
-def _threshold(median_abs: Column, count: Column, multiplier: float, min_count: int,
-               floor: float) -> Column:
+def size_limit(median_abs: Column, count: Column, multiplier: float = MEDIAN_MULTIPLIER,
+               min_count: int = MIN_CATEGORY_COUNT, floor: float = FLOOR_THRESHOLD) -> Column:
+    """The amount above which a transaction of a category is abnormal."""
     return (F.when((count >= min_count) & median_abs.isNotNull(),
                    F.greatest(median_abs * F.lit(multiplier), F.lit(floor)))
             .otherwise(F.lit(floor)).cast("double"))
@@ -191,7 +192,7 @@ def category_thresholds(transactions: DataFrame, types: DataFrame,
              .join(medians, on=["owner_id", "category"], how="left"))
     return stats.select("owner_id", "category", "txn_type", "txn_count",
                         F.col("median_abs").cast("double").alias("median_abs"),
-                        _threshold(F.col("median_abs"), F.col("txn_count"),
+                        size_limit(F.col("median_abs"), F.col("txn_count"),
                                    multiplier, min_count, floor).alias("threshold"))
 
 
@@ -213,7 +214,7 @@ def approx_category_thresholds(transactions: DataFrame, types: DataFrame,
     return stats.select("owner_id", "category", "txn_type",
                         F.col("txn_count").cast("long").alias("txn_count"),
                         F.col("median_abs").cast("double").alias("median_abs"),
-                        _threshold(F.col("median_abs"), F.col("txn_count"),
+                        size_limit(F.col("median_abs"), F.col("txn_count"),
                                    multiplier, min_count, floor).alias("threshold"))
 
 

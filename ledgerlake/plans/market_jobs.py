@@ -88,6 +88,11 @@ def return_covariance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pw.return_covariance(pw.pair_statistics(MarketInputs(spark, tables_dir).monthly))
 
 
+def correlation_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of each symbol pair up to a year ago and now."""
+    return pw.correlation_shift(saved(MarketInputs(spark, tables_dir).monthly, "monthly-returns"))
+
+
 def prior_year_dividends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dividends per share paid in the year before the as-of date."""
     return MarketInputs(spark, tables_dir).dividends
