@@ -4,7 +4,8 @@ The work narrows step by step:
 
 1. Documents with the same words are one class and go on as one document.
 2. Documents whose smallest shingle hashes nobody else has cannot have a
-   partner and drop out (chance of losing a pair: below one in 10^9).
+   partner and drop out (chance of losing a pair: below one in 10^9; the
+   parameter ``sieve`` turns this step off).
 3. The rest are indexed by their rarest shingles. Sets this similar must meet
    in that prefix, and the positions of the meeting shingle bound how much
    they can still share, so most list entries are skipped unseen.
@@ -161,21 +162,28 @@ def _remaining_pairs(postings: DataFrame, links: DataFrame) -> DataFrame:
             .select(F.least("p.id", "q.id").alias("a"), F.greatest("p.id", "q.id").alias("b")).distinct())
 
 
-def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sieve: bool = True) -> DataFrame:
     """Group documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
     Words are what stands between white space, with A-Z in lower case; a text
     of fewer than five words has one shingle, one without words has none and
-    links with nothing. Null text counts as empty. Returns one row per input
-    row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that
-    can be reached over links.
+    links with nothing. Null text counts as empty. Without the ``sieve`` every
+    text is compared by its full set: no link can be lost, at the price of
+    indexing the texts that have no partner as well.
+
+    Ids should be unique. Rows with a null id link only with rows of the same
+    words, and of different texts under one id one is compared for all;
+    ``drop_near_copies`` numbers the rows itself and has neither limit.
+
+    Returns one row per input row: ``doc_id``, ``n_shingles`` and
+    ``component_id``, the smallest id that can be reached over links.
     """
     limit_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sketched = saved(_sketch(texts), "sketches")
     classes = saved(sketched.filter("words_key is not null").groupBy("words_key").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")), "same-words")
-    chosen = saved(_with_partners(classes), "with-partners")
+    chosen = saved(_with_partners(classes), "with-partners") if sieve else classes.select("id")
     sets = saved(_full_sets(texts.join(chosen, F.col("doc_id") == F.col("id"), "left_semi").dropDuplicates(["doc_id"])), "shingle-sets")
     postings = _postings(sets)
     to_leaders = _links_to_leaders(postings, sets)

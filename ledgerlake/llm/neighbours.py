@@ -22,8 +22,6 @@ from ledgerlake.llm.storage import saved
 
 #: Vectors of a leaf that one task holds at a time; fuller leaves are split for the search.
 BLOCK_ROWS = 20_000
-#: A query looks at no fewer vectors of each tree.
-MIN_ROWS = 1000
 
 
 @dataclass
@@ -121,12 +119,14 @@ def grow_forest(vectors: DataFrame, trees: int, leaf_rows: int, sample_rows: int
 
 
 def find_nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding",
-                 trees: int = 6, leaf_rows: int = 250, search_share: float = 1.0, sample_rows: int = 20_000) -> DataFrame:
+                 trees: int = 6, leaf_rows: int = 250, search_share: float = 1.0, least_rows: int = 1000,
+                 sample_rows: int = 20_000) -> DataFrame:
     """The ``k`` nearest other vectors found for each row that meets ``is_query``.
 
     leaf_rows: how many vectors a leaf should hold. search_share: how many
-    vectors a query looks at, counted once per tree, as a share of the table
-    (``MIN_ROWS`` at least). Vectors without clear clusters need a large share:
+    vectors a query looks at, counted once per tree, as a share of the table.
+    least_rows: how many of each tree at least, which makes the search of a
+    small table exhaustive. Vectors without clear clusters need a large share:
     the default finds over nine in ten of the true neighbours among 64
     independent components. As it is a share, the work grows with the number of
     queries times that of vectors; give clustered vectors a smaller one. Vectors that are null, zero or hold
@@ -149,9 +149,11 @@ def find_nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str
                 yield pd.DataFrame({"tree": t, "leaf": tree.leaves_of(x) if len(batch) else [], "id": batch["id"], "vector": batch["vector"]})
 
     filed = saved(rows.mapInPandas(file, "tree int, leaf long, id long, vector array<double>"), "leaves")
-    filled = {(r["tree"], r["leaf"]): r["count"] for r in filed.groupBy("tree", "leaf").count().collect()}
+    # The sample bounds the number of leaves, and so the size of this table.
+    sizes = saved(filed.groupBy("tree", "leaf").count(), "leaf-sizes")
+    filled = {(r["tree"], r["leaf"]): r["count"] for r in sizes.collect()}
     forest = Forest(grown, filled)
-    wanted = max(search_share * total, MIN_ROWS * trees)
+    wanted = max(search_share * total, least_rows * trees)
 
     def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -162,10 +164,8 @@ def find_nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str
                 yield frame.assign(id=query, vector=[vector] * len(frame))
 
     probes = rows.filter("is_query").mapInPandas(probe, "tree int, leaf long, block long, id long, vector array<double>")
-    crowded = {key: n // BLOCK_ROWS for key, n in filled.items() if n >= BLOCK_ROWS}
-    block = F.lit(0).cast("long")
-    for (t, leaf), extra in crowded.items():
-        block = F.when((F.col("tree") == t) & (F.col("leaf") == leaf), F.pmod(F.xxhash64("id"), F.lit(extra + 1))).otherwise(block)
+    blocks = sizes.select("tree", "leaf", (1 + F.floor(F.col("count") / BLOCK_ROWS)).alias("blocks"))
+    members = filed.join(F.broadcast(blocks), ["tree", "leaf"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).drop("blocks")
 
     def rerank(queries: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -180,7 +180,7 @@ def find_nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
     key = ["tree", "leaf", "block"]
-    near = (probes.groupBy(*key).cogroup(filed.withColumn("block", block).groupBy(*key))
+    near = (probes.groupBy(*key).cogroup(members.groupBy(*key))
             .applyInPandas(rerank, "query_id long, vec_id long, score double").dropDuplicates(["query_id", "vec_id"]))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return near.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
 from ledgerlake.llm.near_copies import drop_near_copies, find_near_copies
 
 SCHEMA = "doc_id long, text string, component_id string"
@@ -34,7 +36,8 @@ def edited(words, edits, rnd):
     return " ".join(words)
 
 
-def test_matches_comparing_every_pair(spark):
+@pytest.mark.parametrize("sieve", [True, False])
+def test_matches_comparing_every_pair(spark, sieve):
     rnd = random.Random(3)
     vocabulary = [f"w{i}" for i in range(300)]
     passage = [rnd.choice(vocabulary) for _ in range(60)]
@@ -44,7 +47,7 @@ def test_matches_comparing_every_pair(spark):
         texts += [edited(base, k % 5, rnd) for k in range(rnd.choice([2, 12]))]
     texts += [" ".join([*passage, *(rnd.choice(vocabulary) for _ in range(k))]) for k in range(0, 60, 4)]
     rows = [(i, t) for i, t in enumerate(texts)]
-    found = find_near_copies(spark.createDataFrame([(i, t, "x") for i, t in rows], SCHEMA)).collect()
+    found = find_near_copies(spark.createDataFrame([(i, t, "x") for i, t in rows], SCHEMA), sieve=sieve).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == every_pair(rows)
 
 

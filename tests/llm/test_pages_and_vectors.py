@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
+from ledgerlake.llm import neighbours
 from ledgerlake.llm.main_text import extract_main_text, extract_pages
 from ledgerlake.llm.neighbours import find_nearest
 
@@ -63,6 +65,22 @@ def test_neighbours(spark, medium_dir):
     assert set(found.query_id) == set(ids[ids % 100 == 0]) and np.mean(hits) >= 0.9
 
 
+def test_recall_where_leaves_are_skipped(spark, monkeypatch):
+    """A query may look at 1,500 of 6,000 vectors at most, over six trees; leaves are split into blocks of 50."""
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 50)
+    random = np.random.default_rng(5)
+    x = (random.normal(size=(60, 16))[np.arange(6000) % 60] * 4 + random.normal(size=(6000, 16))).astype(np.float32).astype(float)
+    vectors = spark.createDataFrame(pd.DataFrame({"vec_id": range(6000), "embedding": list(x)}))
+    found = find_nearest(vectors, F.col("vec_id") % 100 == 7, search_share=0.25, least_rows=0, leaf_rows=100).toPandas()
+    hits = []
+    for q, own in found.groupby("query_id"):
+        distance = np.sqrt(((x - x[q]) ** 2).sum(axis=1))
+        distance[q] = np.inf
+        assert np.allclose(own.score, distance[own.vec_id]) and own.vec_id.is_unique
+        hits.append(len(set(own.vec_id) & set(np.argsort(distance)[:10])) / 10)
+    assert len(hits) == 60 and np.mean(hits) >= 0.9
+
+
 def test_ties_few_and_no_vectors(spark):
     schema = "vec_id long, embedding array<float>"
     same = spark.createDataFrame([(i, [1.0, 2.0]) for i in (0, 3, 2)], schema)
