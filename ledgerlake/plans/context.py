@@ -27,11 +27,13 @@ class Inputs:
         self.tables = Tables(spark, tables_dir)
 
     def materialize(self) -> "Inputs":
-        """Save the current-export table and its rows in the shared work
-        folder, for jobs that derive several outputs from them: later stages
-        read the columns they need there instead of rescanning the ledger."""
+        """Save the current-export table, its rows and their month sums in the
+        shared work folder, for jobs that derive several outputs from them:
+        later stages read the columns they need there instead of rescanning
+        the ledger, and the rows are summed once."""
         self.current = saved(self.current, "current")
         self.transactions = saved(self.transactions, "transactions")
+        self.stats = saved(self.stats, "month-stats")
         return self
 
     def materialize_alerts(self) -> "Inputs":

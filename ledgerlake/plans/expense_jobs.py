@@ -9,7 +9,7 @@ from ledgerlake.operators import alerts as al
 from ledgerlake.operators import budget as bd
 from ledgerlake.operators import expenses as ex
 from ledgerlake.plans.context import Inputs
-from ledgerlake.session import new_run_dir
+from ledgerlake.session import new_run_dir, saved
 from ledgerlake.sources import budget_grid, lookups
 
 
@@ -124,7 +124,8 @@ def run_expense_report_job(spark: SparkSession, tables_dir: str, out_dir: str) -
         f"{out_dir}/alert_feed")
     al.alert_log_text(inp.tables.households, inp.unmapped, inp.unmatched, inp.abnormal) \
         .write.mode("overwrite").parquet(f"{out_dir}/alert_log")
-    budget_grid.grid_to_cells(inp.upserted).write.mode("overwrite").parquet(
+    # Saved first, as headings, labels, amounts and totals each read the updated sheets.
+    budget_grid.grid_to_cells(saved(inp.upserted, "updated-budget")).write.mode("overwrite").parquet(
         f"{out_dir}/budget_cells")
     bd.rejected_sheets(inp.sheets).write.mode("overwrite").parquet(
         f"{out_dir}/rejected_budget_sheets")
