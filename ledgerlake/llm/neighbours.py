@@ -4,7 +4,8 @@ The trees are grown on a bounded sample of the vectors, then every vector is
 filed under one leaf of each tree. A query walks all trees at once through one
 priority queue, so that it visits the leaves it is least far from splitting
 off, whichever tree they belong to. Distances to the vectors of those leaves
-are computed exactly.
+are computed exactly, for many neighbouring leaves of a tree at a time, so that
+a query gets one short list of neighbours from them all.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.storage import saved
 
-#: Vectors of a leaf that one task holds at a time; fuller leaves are split for the search.
+#: How many vectors, and how many queries, one task holds at a time; fuller leaves are split for the search.
 BLOCK_ROWS = 20_000
 
 
@@ -98,6 +99,25 @@ class Forest:
         return found
 
 
+def leaf_blocks(filled: dict[tuple[int, int], int]) -> dict[tuple[int, int], tuple[int, int]]:
+    """The first block of each leaf and how many it has.
+
+    Neighbouring leaves of one tree share a block as long as it holds no more
+    than ``BLOCK_ROWS`` vectors. A leaf with more than that has several.
+    """
+    blocks: dict[tuple[int, int], tuple[int, int]] = {}
+    end, room, of_tree = 0, 0, None
+    for (tree, leaf), n in sorted(filled.items()):
+        if tree == of_tree and n <= room:
+            blocks[tree, leaf] = end - 1, 1
+            room -= n
+        else:
+            blocks[tree, leaf] = end, -(-n // BLOCK_ROWS)
+            end += -(-n // BLOCK_ROWS)
+            room, of_tree = BLOCK_ROWS - n, tree
+    return blocks
+
+
 def _usable(vector: Column) -> Column:
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     return vector.isNotNull() & F.forall(vector, finite) & F.exists(vector, lambda x: x != 0)
@@ -155,31 +175,46 @@ def find_nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str
     forest = Forest(grown, filled)
     wanted = max(search_share * total, least_rows * trees)
 
+    blocks = leaf_blocks(filled)
+    queries = rows.filter("is_query")
+    parts = 1 + queries.count() // BLOCK_ROWS
+
     def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for query, vector in zip(batch["id"], batch["vector"]):
-                visits = [(t, leaf, block) for t, leaf in forest.probe(np.asarray(vector, dtype=np.float64), wanted)
-                          for block in range(1 + filled[t, leaf] // BLOCK_ROWS)]
-                frame = pd.DataFrame(visits, columns=["tree", "leaf", "block"])
-                yield frame.assign(id=query, vector=[vector] * len(frame))
-
-    probes = rows.filter("is_query").mapInPandas(probe, "tree int, leaf long, block long, id long, vector array<double>")
-    blocks = sizes.select("tree", "leaf", (1 + F.floor(F.col("count") / BLOCK_ROWS)).alias("blocks"))
-    members = filed.join(F.broadcast(blocks), ["tree", "leaf"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).drop("blocks")
+                visits: dict[int, list[int]] = {}
+                for t, leaf in forest.probe(np.asarray(vector, dtype=np.float64), wanted):
+                    first, n = blocks[t, leaf]
+                    for block in range(first, first + n):
+                        visits.setdefault(block, []).append(leaf)
+                yield pd.DataFrame({"block": list(visits), "id": query, "vector": [vector] * len(visits), "leaves": list(visits.values())})
+
+    probes = (queries.mapInPandas(probe, "block long, id long, vector array<double>, leaves array<long>")
+              .withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts))))
+    of_leaf = filed.sparkSession.createDataFrame([(*leaf, *block) for leaf, block in blocks.items()], "tree int, leaf long, first long, n long")
+    members = (filed.join(F.broadcast(of_leaf), ["tree", "leaf"])
+               .select((F.col("first") + F.pmod(F.xxhash64("id"), "n")).alias("block"), "leaf", "id", "vector",
+                       F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part")))
 
     def rerank(queries: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(queries) and len(members):
-            ids, x = members["id"].to_numpy(), _matrix(members["vector"])
-            for query, vector in zip(queries["id"], queries["vector"]):
-                distance = np.sqrt(((x - np.asarray(vector, dtype=np.float64)) ** 2).sum(axis=1))
-                distance[ids == query] = np.inf
-                near = np.flatnonzero(distance <= np.partition(distance, min(k, len(ids)) - 1)[min(k, len(ids)) - 1])
-                near = near[np.lexsort((ids[near], distance[near]))][:k]
-                found += [(query, ids[i], distance[i]) for i in near if distance[i] < np.inf]
+            ids, x, of_leaf = members["id"].to_numpy(), _matrix(members["vector"]), members.groupby("leaf").indices
+            most = k * int(members["id"].value_counts().iloc[0])  # an id can repeat
+            for query, vector, leaves in zip(queries["id"], queries["vector"], queries["leaves"]):
+                seen = np.concatenate([of_leaf.get(leaf, []) for leaf in leaves]).astype(np.int64)
+                seen = seen[ids[seen] != query]
+                distance = np.sqrt(((x[seen] - np.asarray(vector, dtype=np.float64)) ** 2).sum(axis=1))
+                if len(seen) > most:
+                    near = distance <= np.partition(distance, most - 1)[most - 1]
+                    seen, distance = seen[near], distance[near]
+                nearest: dict[int, float] = {}
+                for i in np.lexsort((ids[seen], distance)):
+                    nearest.setdefault(ids[seen[i]], distance[i])
+                found += [(query, i, d) for i, d in list(nearest.items())[:k]]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
-    key = ["tree", "leaf", "block"]
+    key = ["block", "part"]
     near = (probes.groupBy(*key).cogroup(members.groupBy(*key))
             .applyInPandas(rerank, "query_id long, vec_id long, score double").dropDuplicates(["query_id", "vec_id"]))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")

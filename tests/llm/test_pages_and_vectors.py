@@ -81,6 +81,12 @@ def test_recall_where_leaves_are_skipped(spark, monkeypatch):
     assert len(hits) == 60 and np.mean(hits) >= 0.9
 
 
+def test_leaves_share_blocks(monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 50)
+    filled = {(0, -1): 20, (0, -2): 30, (0, -3): 1, (1, -1): 10, (1, -2): 101, (1, -3): 40, (1, -4): 10}
+    assert neighbours.leaf_blocks(filled) == {(0, -3): (0, 1), (0, -2): (0, 1), (0, -1): (1, 1), (1, -4): (2, 1), (1, -3): (2, 1), (1, -2): (3, 3), (1, -1): (6, 1)}
+
+
 def test_ties_few_and_no_vectors(spark):
     schema = "vec_id long, embedding array<float>"
     same = spark.createDataFrame([(i, [1.0, 2.0]) for i in (0, 3, 2)], schema)
