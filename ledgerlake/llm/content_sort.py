@@ -82,15 +82,26 @@ def find_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         ((F.col("place") == 1) & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"), "text_sha256", *also)
 
 
+def _crowded_texts(rows: DataFrame, total: int) -> DataFrame:
+    """Digests of texts with more than a quarter of a partition's rows, and the largest id of each; a small table, too."""
+    share = max(1, total // (4 * shuffle_partitions(rows.sparkSession)))
+    return (rows.groupBy("text_sha256").agg(F.count("*").alias("n"), F.max("doc_id").alias("newest")).filter(F.col("n") > share)
+            .select("text_sha256", "newest", F.lit(True).alias("crowded")))
+
+
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of ``docs`` for each text, that with the largest id; all columns stay. Ids may be null or repeat.
 
-    Rows are told apart by id and text. Of rows that share both, any one stays.
+    Of rows that share id and text, any one stays. The rows themselves go
+    through the sort, so that they are shuffled once. Of a text that would fill
+    its task, only rows with the largest id do.
     """
-    found = find_exact_copies(docs, id_col, text_col).groupBy("doc_id", "text_sha256").agg(
-        F.max("kept").alias("stays"), F.count("*").alias("n")).filter("not stays or n > 1")
-    found = saved(found, "surplus-rows").select(F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__digest"), "stays")
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc_id"), F.sha2(lower_ascii(F.col(text_col)), 256).alias("digest"))
-    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("digest") == F.col("__digest"))
-    repeated = rows.join(found.filter("stays"), same, "left_semi").dropDuplicates(["doc_id", "digest"])
-    return rows.join(found, same, "left_anti").unionByName(repeated).select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc_id"), lower_ascii(F.col(text_col)).alias("content"))
+    rows = rows.withColumn("text_sha256", F.sha2("content", 256))
+    crowded = saved(_crowded_texts(rows, docs.count()), "crowded-texts")
+    newest = F.col("crowded").isNull() | F.col("doc_id").eqNullSafe(F.col("newest"))
+    texts = (rows.join(F.broadcast(crowded), "text_sha256", "left").filter(newest)
+             .select("row", "doc_id", F.concat(F.substring("content", 1, 32), F.col("text_sha256")).alias("head")))
+    return (texts.repartitionByRange("head").withColumn("content", lower_ascii(F.col("row")[text_col]))
+            .withColumn("place", F.row_number().over(Window.partitionBy("head", "content").orderBy(F.desc("doc_id"))))
+            .filter(F.col("place") == 1).select("row.*"))

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import re
+
 from ledgerlake.llm.content_sort import drop_exact_copies, find_exact_copies
 
 SCHEMA = "doc_id long, text string, keep_id string"
@@ -40,3 +42,16 @@ def test_empty_table_and_dropping(spark):
     assert groups(spark, []) == set()
     docs = spark.createDataFrame([(1, "a", "p"), (2, "A", "q"), (3, "b", "r")], SCHEMA)
     assert sorted(map(tuple, drop_exact_copies(docs).collect())) == [(2, "A", "q"), (3, "b", "r")]
+
+
+def test_dropping_shuffles_the_rows_once(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = [(i, "Same text" if i % 2 else "same text", "") for i in range(500)] + [(1000 + i, f"own {i}", "") for i in range(100)]
+        kept = drop_exact_copies(spark.createDataFrame(rows, SCHEMA))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert re.findall(r"\bExchange (\w+)", plan) == ["rangepartitioning"]
+        assert sorted(r.doc_id for r in kept.collect()) == [499, *range(1000, 1100)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
